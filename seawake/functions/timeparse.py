@@ -48,47 +48,49 @@ def _make_ts(year: Column, month: Column, day: Column, hour: Column, minute: Col
     return F.when(second < 60, made)
 
 
-def _from_epoch(text: Column) -> Column:
-    seconds = text.try_cast("bigint")
-    return F.when(seconds <= MAX_EPOCH_SECONDS, F.timestamp_seconds(seconds))
-
-
-def _from_iso(text: Column) -> Column:
-    has_time = F.substring(text, 12, 1).rlike("[0-9]")
-    has_seconds = has_time & (F.substring(text, 17, 1) == ":")
-    hour = F.when(has_time, _int(text, 12, 2)).otherwise(F.lit(0))
-    minute = F.when(has_time, _int(text, 15, 2)).otherwise(F.lit(0))
-    second = F.when(has_seconds, _int(text, 18, 2)).otherwise(F.lit(0))
-    tail = F.substring(text, -6, 6)
-    zone = F.when(tail.rlike(r"^[+-][0-9]{2}:[0-9]{2}$") & (F.length(text) > 10), tail) \
-        .otherwise(F.lit("UTC"))
-    return _make_ts(_int(text, 1, 4), _int(text, 6, 2), _int(text, 9, 2),
-                    hour, minute, second, zone)
-
-
-def _from_ymd_slash(text: Column) -> Column:
-    return _make_ts(_int(text, 1, 4), _int(text, 6, 2), _int(text, 9, 2),
-                    _int(text, 12, 2), _int(text, 15, 2), _int(text, 18, 2))
-
-
-def _from_ab_slash(text: Column, day_first: bool) -> Column:
-    a, b, year = _int(text, 1, 2), _int(text, 4, 2), _int(text, 7, 4)
-    hour, minute, second = _int(text, 12, 2), _int(text, 15, 2), _int(text, 18, 2)
-    month_first = _make_ts(year, a, b, hour, minute, second)
-    day_first_ts = _make_ts(year, b, a, hour, minute, second)
-    if day_first:
-        return F.coalesce(day_first_ts, month_first)
-    return F.coalesce(month_first, day_first_ts)
+def _digit(text: Column, pos: int) -> Column:
+    return F.substring(text, pos, 1).between("0", "9")
 
 
 def parse_report_time(text: Column, day_first: bool = False) -> Column:
-    """Read mixed-layout report time text as a UTC timestamp at whole seconds."""
-    return (
-        F.when(text.rlike(EPOCH_SHAPE), _from_epoch(text))
-        .when(text.rlike(ISO_SHAPE), _from_iso(text))
-        .when(text.rlike(YMD_SLASH_SHAPE), _from_ymd_slash(text))
-        .when(text.rlike(AB_SLASH_SHAPE), _from_ab_slash(text, day_first))
+    """Read mixed-layout report time text as a UTC timestamp at whole seconds.
+
+    Every layout is rewritten by position into ``yyyy-MM-dd HH:mm:ss`` plus a zone
+    offset and parsed once with a strict pattern, which rejects impossible dates
+    and clock times. Keeping a single parse keeps the generated code small, so
+    the expression stays fast wherever the optimizer copies it.
+    """
+    is_epoch = text.rlike(EPOCH_SHAPE)
+    is_iso = text.rlike(ISO_SHAPE)
+    is_ymd = text.rlike(YMD_SLASH_SHAPE)
+    is_ab = text.rlike(AB_SLASH_SHAPE)
+
+    iso_time = F.when(_digit(text, 12), F.concat(
+        F.substring(text, 12, 5), F.lit(":"),
+        F.when(F.substring(text, 17, 1) == ":", F.substring(text, 18, 2)).otherwise(F.lit("00")))) \
+        .otherwise(F.lit("00:00:00"))
+    a, b, year = F.substring(text, 1, 2), F.substring(text, 4, 2), F.substring(text, 7, 4)
+    first, second = (b, a) if day_first else (a, b)
+    preferred = F.concat(year, F.lit("-"), first, F.lit("-"), second)
+    other = F.concat(year, F.lit("-"), second, F.lit("-"), first)
+    ab_date = F.when(F.try_to_date(preferred, "yyyy-MM-dd").isNotNull(), preferred).otherwise(other)
+    local = (
+        F.when(is_iso, F.concat(F.substring(text, 1, 10), F.lit(" "), iso_time))
+        .when(is_ymd, F.concat(F.translate(F.substring(text, 1, 10), "/", "-"), F.substring(text, 11, 9)))
+        .when(is_ab, F.concat(ab_date, F.substring(text, 11, 9)))
     )
+    tail = F.substring(text, -6, 6)
+    has_offset = is_iso & (F.length(text) > 10) & F.substring(tail, 1, 1).isin("+", "-") \
+        & (F.substring(tail, 4, 1) == ":")
+    offset_seconds = F.when(has_offset, (F.substring(tail, 2, 2).cast("int") * 3600
+                                        + F.substring(tail, 5, 2).cast("int") * 60)
+                            * F.when(F.substring(tail, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))) \
+        .otherwise(F.lit(0))
+    local_seconds = F.unix_seconds(F.try_to_timestamp(local, F.lit(CANONICAL_FORMAT)))
+    epoch_seconds = F.when(is_epoch, text.try_cast("bigint"))
+    seconds = F.when(is_epoch, F.when(epoch_seconds <= MAX_EPOCH_SECONDS, epoch_seconds)) \
+        .otherwise(local_seconds - offset_seconds)
+    return F.timestamp_seconds(seconds)
 
 
 def format_report_time(ts: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seawake.functions import DEFAULT_BOX, Box, first_truthy, format_report_time, parse_report_time
@@ -133,32 +133,49 @@ def filter_bbox(df: DataFrame, box: Box = DEFAULT_BOX) -> DataFrame:
     return df.filter(box.contains(F.col("latitude"), F.col("longitude")))
 
 
-def deduplicate_reports(survivors: DataFrame, batch_cols: Sequence[str] = (),
-                        carry: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """Exact, then keyed deduplication of reports that passed the row rules.
+def report_groups(tagged: DataFrame, batch_cols: Sequence[str] = (),
+                  carry: Sequence[str] = ()) -> DataFrame:
+    """Normalised reports grouped by batch and all nine report fields (nulls equal).
 
-    Returns ``(exact, keyed)``. ``exact`` has one row per distinct nine-field report
-    (nulls equal) with its smallest ``seq`` and ``copies``. ``keyed`` has one row per
+    One row per distinct report with ``drop_reason`` (a function of the nine
+    fields), ``copies``, its first ``seq`` (and ``carry`` columns) and ``_passes``.
+    The grouping spreads any vessel over all partitions, and the map side combines
+    copies before the shuffle. Both the drop-reason counts and the deduplication
+    read this one aggregate, so the time parse runs once per row.
+    """
+    first = F.min(F.struct("seq", *carry)) if carry else F.min("seq")
+    groups = (tagged.groupBy(*batch_cols, *REPORT_FIELDS, "drop_reason")
+              .agg(F.count(F.lit(1)).alias("copies"), first.alias("_first"),
+                   F.min(F.col("drop_reason").isNull()).alias("_passes")))
+    if carry:
+        return groups.select(*batch_cols, *REPORT_FIELDS, "drop_reason", "copies", "_passes", "_first.*")
+    return groups.select(*batch_cols, *REPORT_FIELDS, "drop_reason", "copies", "_passes",
+                         F.col("_first").alias("seq"))
+
+
+def deduplicate_reports(groups: DataFrame, batch_cols: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Exact, then keyed deduplication of the report groups that pass the row rules.
+
+    Returns ``(exact, keyed)``. ``exact`` has one row per distinct passing report
+    with its smallest ``seq`` and ``copies``. ``keyed`` has one row per
     ``(mmsi, timestamp)`` (null mmsi is one value) holding the fields of its first
-    arrival, ``reports`` (rows before exact deduplication) and ``variants`` (distinct
-    reports). Both stages are aggregations of ``min(struct(seq, ...))`` rather than
-    windows, and the input is hash-partitioned once on the batch and key, which
-    also satisfies the finer nine-field grouping, so there is a single shuffle.
+    arrival, ``reports`` (rows before exact deduplication) and ``variants``
+    (distinct reports).
+
+    Groups are filtered on ``_passes``, an aggregate output the optimizer cannot
+    push below the aggregation (which would repeat the time parse in a scan-side
+    filter). The first arrival per key is picked by a window over the
+    vessel-and-second key, which never skews.
     """
     key_cols = [*batch_cols, *REPORT_KEY]
-    other = [c for c in REPORT_FIELDS if c not in REPORT_KEY]
-    exact = (
-        survivors.repartition(*key_cols)
-        .groupBy(*batch_cols, *REPORT_FIELDS)
-        .agg(F.count(F.lit(1)).alias("copies"),
-             F.min(F.struct("seq", *carry)).alias("_first"))
-        .select(*batch_cols, *REPORT_FIELDS, "copies", "_first.*")
-    )
+    exact = groups.filter(F.col("_passes")).drop("_passes", "drop_reason")
+    by_arrival = Window.partitionBy(*key_cols).orderBy("seq")
+    whole_key = by_arrival.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     keyed = (
-        exact.groupBy(*key_cols)
-        .agg(F.count(F.lit(1)).alias("variants"),
-             F.sum("copies").alias("reports"),
-             F.min(F.struct("seq", *other, *carry)).alias("_first"))
-        .select(*key_cols, "variants", "reports", "_first.*")
+        exact.withColumn("variants", F.count(F.lit(1)).over(whole_key))
+        .withColumn("reports", F.sum("copies").over(whole_key))
+        .withColumn("_arrival", F.row_number().over(by_arrival))
+        .filter(F.col("_arrival") == 1)
+        .drop("_arrival", "copies")
     )
     return exact, keyed

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from seawake.functions import DEFAULT_BOX, Box, ship_category
 from seawake.operators.cleaning import (BAD_TIME, MISSING_COORDINATE, OUT_OF_BOUNDS, POSITION_REPORT,
-                                        attach_ship_type, deduplicate_reports, drop_reason,
+                                        attach_ship_type, deduplicate_reports, drop_reason, report_groups,
                                         extract_positions, extract_static_types, normalize_timestamps,
                                         type_registry)
 
@@ -56,12 +56,12 @@ def _finish(df: DataFrame, batch_cols: Sequence[str]) -> DataFrame:
 def _clean_reports(message_counts: DataFrame, positions: DataFrame, batch_cols: tuple[str, ...],
                    day_first: bool, box: Box, carry: Sequence[str]) -> CleanedBatch:
     tagged = normalize_timestamps(positions, day_first).withColumn("drop_reason", drop_reason(box))
-    survivors = tagged.filter(F.col("drop_reason").isNull())
-    exact, keyed = deduplicate_reports(survivors, batch_cols, carry)
+    groups = report_groups(tagged, batch_cols, carry)
+    exact, keyed = deduplicate_reports(groups, batch_cols)
     kept = keyed.withColumn("ship_category", ship_category(F.col("type_code")))
 
-    reason_counts = tagged.groupBy(*batch_cols).agg(
-        *[F.count_if(F.col("drop_reason") == r).alias(r)
+    reason_counts = groups.groupBy(*batch_cols).agg(
+        *[F.sum(F.when(F.col("drop_reason") == r, F.col("copies")).otherwise(F.lit(0))).alias(r)
           for r in (BAD_TIME, MISSING_COORDINATE, OUT_OF_BOUNDS)])
     dedup_counts = kept.groupBy(*batch_cols).agg(
         F.sum(F.col("reports") - F.col("variants")).alias("exact_duplicate"),
