@@ -153,29 +153,34 @@ def report_groups(tagged: DataFrame, batch_cols: Sequence[str] = (),
                          F.col("_first").alias("seq"))
 
 
-def deduplicate_reports(groups: DataFrame, batch_cols: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """Exact, then keyed deduplication of the report groups that pass the row rules.
-
-    Returns ``(exact, keyed)``. ``exact`` has one row per distinct passing report
-    with its smallest ``seq`` and ``copies``. ``keyed`` has one row per
-    ``(mmsi, timestamp)`` (null mmsi is one value) holding the fields of its first
-    arrival, ``reports`` (rows before exact deduplication) and ``variants``
-    (distinct reports).
-
-    Groups are filtered on ``_passes``, an aggregate output the optimizer cannot
-    push below the aggregation (which would repeat the time parse in a scan-side
-    filter). The first arrival per key is picked by a window over the
-    vessel-and-second key, which never skews.
+def rank_report_groups(groups: DataFrame, batch_cols: Sequence[str] = ()) -> DataFrame:
+    """Rank passing report groups by arrival within their vessel-and-second key.
+
+    Adds ``arrival`` (1 for the first arrival of a key), ``variants`` (distinct
+    passing reports of the key) and ``reports`` (their rows). Failing groups get a
+    window partition of their own (keyed by their first ``seq``), so rows without
+    a time never gather under one vessel. The result carries everything the
+    funnel and the kept rows need, so both read one pipeline.
     """
-    key_cols = [*batch_cols, *REPORT_KEY]
-    exact = groups.filter(F.col("_passes")).drop("_passes", "drop_reason")
-    by_arrival = Window.partitionBy(*key_cols).orderBy("seq")
+    passes = F.col("_passes")
+    window_key = F.when(passes, F.col("timestamp")).otherwise(F.concat(F.lit("#"), F.col("seq").cast("string")))
+    by_arrival = Window.partitionBy(*batch_cols, "mmsi", window_key).orderBy("seq")
     whole_key = by_arrival.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    keyed = (
-        exact.withColumn("variants", F.count(F.lit(1)).over(whole_key))
-        .withColumn("reports", F.sum("copies").over(whole_key))
-        .withColumn("_arrival", F.row_number().over(by_arrival))
-        .filter(F.col("_arrival") == 1)
-        .drop("_arrival", "copies")
-    )
-    return exact, keyed
+    return (groups.withColumn("variants", F.count(F.lit(1)).over(whole_key))
+            .withColumn("reports", F.sum("copies").over(whole_key))
+            .withColumn("arrival", F.row_number().over(by_arrival)))
+
+
+def exact_reports(ranked: DataFrame) -> DataFrame:
+    """Reports after exact deduplication: one row per distinct passing report."""
+    return ranked.filter(F.col("_passes")).drop("_passes", "drop_reason", "variants", "reports", "arrival")
+
+
+def first_arrivals(ranked: DataFrame) -> DataFrame:
+    """The kept row of each vessel-and-second key, with ``reports`` and ``variants``.
+
+    The filter is on window and aggregate outputs, which the optimizer cannot push
+    below the window or the aggregation.
+    """
+    return (ranked.filter(F.col("_passes") & (F.col("arrival") == 1))
+            .drop("_passes", "drop_reason", "arrival", "copies"))

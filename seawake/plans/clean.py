@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from seawake.functions import DEFAULT_BOX, Box, ship_category
 from seawake.operators.cleaning import (BAD_TIME, MISSING_COORDINATE, OUT_OF_BOUNDS, POSITION_REPORT,
-                                        attach_ship_type, deduplicate_reports, drop_reason, report_groups,
+                                        attach_ship_type, drop_reason, exact_reports, first_arrivals,
+                                        rank_report_groups, report_groups,
                                         extract_positions, extract_static_types, normalize_timestamps,
                                         type_registry)
 
@@ -56,21 +57,21 @@ def _finish(df: DataFrame, batch_cols: Sequence[str]) -> DataFrame:
 def _clean_reports(message_counts: DataFrame, positions: DataFrame, batch_cols: tuple[str, ...],
                    day_first: bool, box: Box, carry: Sequence[str]) -> CleanedBatch:
     tagged = normalize_timestamps(positions, day_first).withColumn("drop_reason", drop_reason(box))
-    groups = report_groups(tagged, batch_cols, carry)
-    exact, keyed = deduplicate_reports(groups, batch_cols)
-    kept = keyed.withColumn("ship_category", ship_category(F.col("type_code")))
-
-    reason_counts = groups.groupBy(*batch_cols).agg(
-        *[F.sum(F.when(F.col("drop_reason") == r, F.col("copies")).otherwise(F.lit(0))).alias(r)
-          for r in (BAD_TIME, MISSING_COORDINATE, OUT_OF_BOUNDS)])
-    dedup_counts = kept.groupBy(*batch_cols).agg(
-        F.sum(F.col("reports") - F.col("variants")).alias("exact_duplicate"),
-        F.sum(F.col("variants") - 1).alias("key_duplicate"),
-        F.count(F.lit(1)).alias("kept"),
-        F.count_if(F.col("mmsi").isNull()).alias("id_less_rows"))
+    ranked = rank_report_groups(report_groups(tagged, batch_cols, carry), batch_cols)
+    exact = exact_reports(ranked)
+    kept = first_arrivals(ranked).withColumn("ship_category", ship_category(F.col("type_code")))
+
+    passes, reason = F.col("_passes"), F.col("drop_reason")
+    first = passes & (F.col("arrival") == 1)
+    counts = ranked.groupBy(*batch_cols).agg(
+        *[F.sum(F.when(reason == r, F.col("copies")).otherwise(F.lit(0))).alias(r)
+          for r in (BAD_TIME, MISSING_COORDINATE, OUT_OF_BOUNDS)],
+        F.sum(F.when(passes, F.col("copies") - 1).otherwise(F.lit(0))).alias("exact_duplicate"),
+        F.count_if(passes & (F.col("arrival") > 1)).alias("key_duplicate"),
+        F.count_if(first).alias("kept"),
+        F.count_if(first & F.col("mmsi").isNull()).alias("id_less_rows"))
     funnel = (
-        message_counts.join(reason_counts, list(batch_cols), "left")
-        .join(dedup_counts, list(batch_cols), "left")
+        message_counts.join(counts, list(batch_cols), "left")
         .fillna(0, subset=[BAD_TIME, MISSING_COORDINATE, OUT_OF_BOUNDS,
                            "exact_duplicate", "key_duplicate", "kept", "id_less_rows"])
         .withColumn("dropped", F.col("position_reports") - F.col("kept"))
