@@ -39,4 +39,4 @@ def truncated_cell(degrees: Column, cell: int = 2) -> Column:
 
 def floor_cell(degrees: Column, cell: float) -> Column:
     """Lower edge of a heatmap cell: floor(degrees / cell) * cell."""
-    return F.floor(degrees / F.lit(cell)) * F.lit(cell)
+    return (F.floor(degrees / F.lit(cell)) * F.lit(cell)).cast("double")
