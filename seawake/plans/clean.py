@@ -9,8 +9,9 @@ Each report counts under the first rule it fails, which gives the cleaning funne
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +43,7 @@ class CleanedBatch:
     kept: DataFrame
     funnel: DataFrame
     batch_cols: tuple[str, ...]
+    persisted: list[DataFrame] = field(default_factory=list)
 
 
 def _batch_cols(df: DataFrame, batch_cols: Sequence[str]) -> tuple[DataFrame, tuple[str, ...]]:
@@ -55,9 +57,14 @@ def _finish(df: DataFrame, batch_cols: Sequence[str]) -> DataFrame:
 
 
 def _clean_reports(message_counts: DataFrame, positions: DataFrame, batch_cols: tuple[str, ...],
-                   day_first: bool, box: Box, carry: Sequence[str]) -> CleanedBatch:
+                   day_first: bool, box: Box, carry: Sequence[str], persist: bool = False) -> CleanedBatch:
     tagged = normalize_timestamps(positions, day_first).withColumn("drop_reason", drop_reason(box))
     ranked = rank_report_groups(report_groups(tagged, batch_cols, carry), batch_cols)
+    persisted = []
+    if persist:
+        # Kept rows and the funnel both read the ranked groups; keep them once.
+        ranked = ranked.persist(StorageLevel.MEMORY_AND_DISK)
+        persisted.append(ranked)
     exact = exact_reports(ranked)
     kept = first_arrivals(ranked).withColumn("ship_category", ship_category(F.col("type_code")))
 
@@ -81,11 +88,13 @@ def _clean_reports(message_counts: DataFrame, positions: DataFrame, batch_cols:
                 F.col("id_less_rows").cast("bigint"))
     )
     return CleanedBatch(_finish(tagged, batch_cols), _finish(exact, batch_cols),
-                        _finish(kept, batch_cols), _finish(funnel, batch_cols), tuple(batch_cols))
+                        _finish(kept, batch_cols), _finish(funnel, batch_cols), tuple(batch_cols),
+                        persisted)
 
 
 def clean_envelopes(messages: DataFrame, day_first: bool = False, box: Box = DEFAULT_BOX,
-                    batch_cols: Sequence[str] = (), carry: Sequence[str] = ()) -> CleanedBatch:
+                    batch_cols: Sequence[str] = (), carry: Sequence[str] = (),
+                    persist: bool = False) -> CleanedBatch:
     """Clean receiver messages into keyed, categorised position reports.
 
     ``messages`` needs ``seq`` (arrival order within a batch), ``MessageType``,
@@ -101,11 +110,12 @@ def clean_envelopes(messages: DataFrame, day_first: bool = False, box: Box = DEF
     message_counts = messages.groupBy(*batch_cols).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("MessageType") == POSITION_REPORT).alias("position_reports"))
-    return _clean_reports(message_counts, positions, batch_cols, day_first, box, carry)
+    return _clean_reports(message_counts, positions, batch_cols, day_first, box, carry, persist)
 
 
 def clean_flat_reports(lines: DataFrame, day_first: bool = False, box: Box = DEFAULT_BOX,
-                       batch_cols: Sequence[str] = (), carry: Sequence[str] = ()) -> CleanedBatch:
+                       batch_cols: Sequence[str] = (), carry: Sequence[str] = (),
+                       persist: bool = False) -> CleanedBatch:
     """Clean flat export lines; each line carries its own type code, so no registry is used.
 
     ``lines`` needs ``seq`` (line order within a batch) and the nine flat columns.
@@ -117,7 +127,7 @@ def clean_flat_reports(lines: DataFrame, day_first: bool = False, box: Box = DEF
         "sog", "cog", "heading", F.col("timestamp").alias("time_text"))
     line_counts = lines.groupBy(*batch_cols).agg(
         F.count(F.lit(1)).alias("messages"), F.count(F.lit(1)).alias("position_reports"))
-    return _clean_reports(line_counts, positions, batch_cols, day_first, box, carry)
+    return _clean_reports(line_counts, positions, batch_cols, day_first, box, carry, persist)
 
 
 def kept_reports(cleaned: CleanedBatch) -> DataFrame:
