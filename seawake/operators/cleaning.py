@@ -99,9 +99,8 @@ def attach_ship_type(positions: DataFrame, registry: DataFrame,
 
 def normalize_timestamps(positions: DataFrame, day_first: bool = False) -> DataFrame:
     """Add ``report_time`` (UTC, whole seconds) and its canonical text ``timestamp``."""
-    report_time = parse_report_time(F.col("time_text"), day_first)
-    return (positions.withColumn("report_time", report_time)
-            .withColumn("timestamp", format_report_time(F.col("report_time"))))
+    with_time = positions.withColumn("report_time", parse_report_time(F.col("time_text"), day_first))
+    return with_time.withColumn("timestamp", format_report_time(F.col("report_time")))
 
 
 def has_coordinates(lat: Column | None = None, lon: Column | None = None) -> Column:
@@ -166,9 +165,11 @@ def rank_report_groups(groups: DataFrame, batch_cols: Sequence[str] = ()) -> Dat
     window_key = F.when(passes, F.col("timestamp")).otherwise(F.concat(F.lit("#"), F.col("seq").cast("string")))
     by_arrival = Window.partitionBy(*batch_cols, "mmsi", window_key).orderBy("seq")
     whole_key = by_arrival.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (groups.withColumn("variants", F.count(F.lit(1)).over(whole_key))
-            .withColumn("reports", F.sum("copies").over(whole_key))
-            .withColumn("arrival", F.row_number().over(by_arrival)))
+    return groups.withColumns({
+        "variants": F.count(F.lit(1)).over(whole_key),
+        "reports": F.sum("copies").over(whole_key),
+        "arrival": F.row_number().over(by_arrival),
+    })
 
 
 def exact_reports(ranked: DataFrame) -> DataFrame:

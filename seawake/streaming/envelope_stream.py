@@ -9,6 +9,8 @@ micro-batch, each as a versioned folder written once per batch id:
 * ``trend``: stored reports per ten-minute dashboard bucket;
 * ``funnel``: running cleaning-funnel totals, files and rejected files.
 
+All three are written in one job per batch, as one table partitioned by kind.
+
 Exactly once across stops and restarts: the stream checkpoint records which
 files each batch id holds; a batch log records ``prepared`` once the state
 versions and the staged table rewrite exist (both derived from the table as it
@@ -51,28 +53,48 @@ class StreamPaths:
         return os.path.join(self.state, name)
 
 
-def _versions(spark: SparkSession, base: str) -> DataFrame | None:
-    return spark.read.parquet(base) if path_exists(spark, base) else None
+STATE_COLUMNS = {
+    "latest": DATA_COLUMNS,
+    "trend": ["time", "count"],
+    "funnel": FUNNEL_TOTALS,
+}
+STATE_SCHEMA = ("kind string, mmsi bigint, ship_name string, ship_category string, latitude double, "
+                "longitude double, sog double, cog double, heading int, timestamp string, time string, "
+                "count bigint, " + ", ".join(f"{c} bigint" for c in FUNNEL_TOTALS))
+
+
+def _version_path(paths: StreamPaths, version: int) -> str:
+    return os.path.join(paths.part("states"), f"version={version}")
+
+
+def _newest_version(spark: SparkSession, paths: StreamPaths) -> int | None:
+    finished = [b for b, p in _log(spark, paths).items() if "done" in p]
+    return max(finished) if finished else None
 
 
 def read_state(spark: SparkSession, paths: StreamPaths, name: str) -> DataFrame | None:
-    """The newest version of a state (``latest``, ``trend`` or ``funnel``), or None."""
-    versions = _versions(spark, paths.part(name))
-    if versions is None:
-        return None
-    newest = versions.agg(F.max("version")).first()[0]
-    return versions.filter(F.col("version") == newest).drop("version")
+    """The newest finished version of a state (``latest``, ``trend`` or ``funnel``), or None."""
+    return _state_at(spark, paths, name, _newest_version(spark, paths))
 
 
 def _state_at(spark: SparkSession, paths: StreamPaths, name: str, version: int | None) -> DataFrame | None:
     if version is None:
         return None
-    return spark.read.parquet(os.path.join(paths.part(name), f"version={version}"))
+    states = spark.read.schema(STATE_SCHEMA).parquet(_version_path(paths, version))
+    return states.filter(F.col("kind") == name).select(*STATE_COLUMNS[name])
 
 
-def _write_version(df: DataFrame, paths: StreamPaths, name: str, batch_id: int) -> None:
-    target = os.path.join(paths.part(name), f"version={batch_id}")
-    df.write.mode("overwrite").parquet(target)
+def _write_states(spark: SparkSession, paths: StreamPaths, batch_id: int, **states: DataFrame) -> None:
+    """Write one version of all states in a single job, partitioned by state kind."""
+    fields = [f.split(" ")[0] for f in STATE_SCHEMA.split(", ")]
+    types = dict(f.split(" ") for f in STATE_SCHEMA.split(", "))
+    union = None
+    for kind, df in states.items():
+        padded = df.select(*[
+            (F.lit(kind) if c == "kind" else F.col(c) if c in STATE_COLUMNS[kind] else F.lit(None))
+            .cast(types[c]).alias(c) for c in fields])
+        union = padded if union is None else union.unionByName(padded)
+    union.write.mode("overwrite").partitionBy("kind").parquet(_version_path(paths, batch_id))
 
 
 def _log(spark: SparkSession, paths: StreamPaths) -> dict[int, dict[str, str]]:
@@ -150,9 +172,10 @@ def _prepare(spark: SparkSession, paths: StreamPaths, messages: DataFrame, batch
         prev_trend = traffic_trend(existing)
     prev_funnel = _state_at(spark, paths, "funnel", previous)
 
-    _write_version(_next_latest(prev_latest, written), paths, "latest", batch_id)
-    _write_version(_next_trend(prev_trend, written, removed), paths, "trend", batch_id)
-    _write_version(_next_funnel(prev_funnel, plan.funnel), paths, "funnel", batch_id)
+    _write_states(spark, paths, batch_id,
+                  latest=_next_latest(prev_latest, written),
+                  trend=_next_trend(prev_trend, written, removed),
+                  funnel=_next_funnel(prev_funnel, plan.funnel))
 
     staged = os.path.join(paths.state, "staged", f"batch={batch_id}")
     touched = with_report_date(written.select("timestamp")).select("report_date").distinct()
@@ -207,14 +230,14 @@ def start_envelope_stream(spark: SparkSession, source_dir: str, paths: StreamPat
 
 def latest_state(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Current latest rows per vessel as kept by the stream."""
-    return read_state(spark, paths, "latest").select(*DATA_COLUMNS)
+    return read_state(spark, paths, "latest")
 
 
 def trend_state(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Current ten-minute bucket counts as kept by the stream."""
-    return read_state(spark, paths, "trend").select("time", F.col("count").cast("bigint"))
+    return read_state(spark, paths, "trend")
 
 
 def funnel_state(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Current funnel totals as kept by the stream."""
-    return read_state(spark, paths, "funnel").select(*FUNNEL_TOTALS)
+    return read_state(spark, paths, "funnel")
