@@ -3,13 +3,14 @@
 ``readStream`` lists the envelope folder and hands each new file (oldest first)
 to ``foreachBatch``, which applies it with the same set-based planner as the batch
 ingest. Besides the table, three small states are kept current after every
-micro-batch, each as a versioned folder written once per batch id:
+micro-batch:
 
 * ``latest``: each vessel's latest stored rows (ties included);
 * ``trend``: stored reports per ten-minute dashboard bucket;
 * ``funnel``: running cleaning-funnel totals, files and rejected files.
 
-All three are written in one job per batch, as one table partitioned by kind.
+All three are written in one job per batch id, as one versioned table folder
+partitioned by state kind; readers take the newest finished version.
 
 Exactly once across stops and restarts: the stream checkpoint records which
 files each batch id holds; a batch log records ``prepared`` once the state
