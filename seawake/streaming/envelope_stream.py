@@ -25,7 +25,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -162,8 +162,14 @@ def _prepare(spark: SparkSession, paths: StreamPaths, messages: DataFrame, batch
              previous: int | None) -> str:
     existing = read_tracking(spark, paths.table).select(*TRACKING_COLUMNS)
     plan = plan_message_batches(existing, messages, "batch_file", persist=True)
-    written = plan.written
+    # Checkpointing the file's written rows and funnel cuts their lineage, so the
+    # state and table plans built on them stay small to plan.
+    written = plan.written.checkpoint()
+    funnel = plan.funnel.checkpoint()
     removed = existing.join(written.select(*KEY).distinct(), KEY, "left_semi")
+    # Rows that end in the table: of several files in one micro-batch, the last one per key.
+    last_file = F.max("batch_file").over(Window.partitionBy(*KEY))
+    survivors = written.withColumn("_last", last_file).filter(F.col("batch_file") == F.col("_last"))
 
     prev_latest = _state_at(spark, paths, "latest", previous)
     if prev_latest is None:
@@ -174,13 +180,15 @@ def _prepare(spark: SparkSession, paths: StreamPaths, messages: DataFrame, batch
     prev_funnel = _state_at(spark, paths, "funnel", previous)
 
     _write_states(spark, paths, batch_id,
-                  latest=_next_latest(prev_latest, written),
-                  trend=_next_trend(prev_trend, written, removed),
-                  funnel=_next_funnel(prev_funnel, plan.funnel))
+                  latest=_next_latest(prev_latest, survivors),
+                  trend=_next_trend(prev_trend, survivors, removed),
+                  funnel=_next_funnel(prev_funnel, funnel))
 
     staged = os.path.join(paths.state, "staged", f"batch={batch_id}")
     touched = with_report_date(written.select("timestamp")).select("report_date").distinct()
-    rewrite = with_report_date(plan.table).join(touched, "report_date", "left_semi")
+    untouched = existing.join(written.select(*KEY).distinct(), KEY, "left_anti")
+    table = untouched.unionByName(survivors.select(*TRACKING_COLUMNS))
+    rewrite = with_report_date(table).join(touched, "report_date", "left_semi")
     stage_tracking_partitions(spark, rewrite, staged)
     plan.release()
     return staged
