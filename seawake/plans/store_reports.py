@@ -20,7 +20,7 @@ def upsert_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     existing = read_table(spark, tables_dir, "ais_tracking").select(*TRACKING_COLUMNS)
     messages = read_table(spark, tables_dir, "ais_messages")
-    return plan_message_batches(existing, messages, "batch_file").changes
+    return plan_message_batches(existing, messages, "batch_file", number_rows=False).changes
 
 
 def write_tracking_partitions_job(spark: SparkSession, tables_dir: str,
