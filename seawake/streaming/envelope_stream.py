@@ -7,7 +7,9 @@ micro-batch:
 
 * ``latest``: each vessel's latest stored rows (ties included);
 * ``trend``: stored reports per ten-minute dashboard bucket;
-* ``funnel``: running cleaning-funnel totals, files and rejected files.
+* ``funnel``: running cleaning-funnel totals, files and rejected files;
+* ``files``: the log of applied files, each with its own funnel counts, whether it
+  was rejected and its count of kept rows without a vessel id.
 
 All three are written in one job per batch id, as one versioned table folder
 partitioned by state kind; readers take the newest finished version.
@@ -54,14 +56,17 @@ class StreamPaths:
         return os.path.join(self.state, name)
 
 
+FILE_LOG = ["batch_file", *FUNNEL_COUNTS, "rejected", "id_less_rows"]
 STATE_COLUMNS = {
     "latest": DATA_COLUMNS,
     "trend": ["time", "count"],
     "funnel": FUNNEL_TOTALS,
+    "files": FILE_LOG,
 }
 STATE_SCHEMA = ("kind string, mmsi bigint, ship_name string, ship_category string, latitude double, "
                 "longitude double, sog double, cog double, heading int, timestamp string, time string, "
-                "count bigint, " + ", ".join(f"{c} bigint" for c in FUNNEL_TOTALS))
+                "count bigint, " + ", ".join(f"{c} bigint" for c in FUNNEL_TOTALS)
+                + ", batch_file string, rejected boolean, id_less_rows bigint")
 
 
 def _version_path(paths: StreamPaths, version: int) -> str:
@@ -158,6 +163,11 @@ def _next_funnel(previous: DataFrame | None, funnel: DataFrame) -> DataFrame:
     return both.agg(*[F.sum(c).cast("bigint").alias(c) for c in FUNNEL_TOTALS])
 
 
+def _next_files(previous: DataFrame | None, funnel: DataFrame) -> DataFrame:
+    current = funnel.select(*FILE_LOG)
+    return current if previous is None else previous.select(*FILE_LOG).unionByName(current)
+
+
 def _prepare(spark: SparkSession, paths: StreamPaths, messages: DataFrame, batch_id: int,
              previous: int | None) -> str:
     existing = read_tracking(spark, paths.table).select(*TRACKING_COLUMNS)
@@ -178,11 +188,13 @@ def _prepare(spark: SparkSession, paths: StreamPaths, messages: DataFrame, batch
     if prev_trend is None:
         prev_trend = traffic_trend(existing)
     prev_funnel = _state_at(spark, paths, "funnel", previous)
+    prev_files = _state_at(spark, paths, "files", previous)
 
     _write_states(spark, paths, batch_id,
                   latest=_next_latest(prev_latest, survivors),
                   trend=_next_trend(prev_trend, survivors, removed),
-                  funnel=_next_funnel(prev_funnel, funnel))
+                  funnel=_next_funnel(prev_funnel, funnel),
+                  files=_next_files(prev_files, funnel))
 
     staged = os.path.join(paths.state, "staged", f"batch={batch_id}")
     touched = with_report_date(written.select("timestamp")).select("report_date").distinct()
@@ -250,3 +262,8 @@ def trend_state(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 def funnel_state(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Current funnel totals as kept by the stream."""
     return read_state(spark, paths, "funnel")
+
+
+def file_log(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Applied files with their own funnel counts; rejected files carry ``rejected``."""
+    return read_state(spark, paths, "files")

@@ -7,7 +7,7 @@ from seawake.operators import fleet, stats
 from seawake.plans.ingest import ingest_envelope_files
 from seawake.schemas import DATA_COLUMNS
 from seawake.sources.store import read_tracking
-from seawake.streaming.envelope_stream import (StreamPaths, funnel_state, latest_state,
+from seawake.streaming.envelope_stream import (StreamPaths, file_log, funnel_state, latest_state,
                                                start_envelope_stream, trend_state)
 
 FILES = [("f1.json", BATCH_ONE), ("f2.json", ID_LESS), ("f3.json", BATCH_TWO)]
@@ -46,3 +46,7 @@ def test_stream_with_restart_equals_batch(spark, workdir):
         sorted(tuple(r) for r in stats.traffic_trend(batched).collect())
     totals = funnel_state(spark, paths).first()
     assert (totals.files, totals.rejected_files, totals.messages, totals.kept) == (3, 1, 18, 7)
+    log = {r.batch_file: r for r in file_log(spark, paths).collect()}
+    assert sorted(log) == ["f1.json", "f2.json", "f3.json"]
+    assert [f for f, r in log.items() if r.rejected] == ["f2.json"] and log["f2.json"].id_less_rows == 1
+    assert log["f1.json"].kept == 5
