@@ -46,22 +46,20 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged data.
 
-    Read from ``spark.checkpoint.dir``. When it is unset and Spark runs locally,
-    a fresh temporary folder is created and registered; on a cluster an unset
-    setting is an error, because a machine-local folder would not survive the
-    loss of an executor.
+    Read from ``spark.checkpoint.dir``, else from the context's checkpoint folder. When
+    both are unset and Spark runs locally, a fresh temporary folder is registered with the
+    context; on a cluster that is an error, because a machine-local folder would not
+    survive the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    registered = context._jsc.sc().getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or (registered.get() if registered.isDefined() else None)
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (context.master or "").startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="seawake-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not registered.isDefined():
+        context.setCheckpointDir(root)
     return root
 
 

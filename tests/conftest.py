@@ -15,10 +15,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="seawake-tests", shuffle_partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="seawake-test-ckpt-"))
-    yield session
+    yield build_session("local[4]", app_name="seawake-tests", shuffle_partitions=4)
 
 
 @pytest.fixture
