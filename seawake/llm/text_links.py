@@ -12,8 +12,9 @@ thousand times even there, and practically never above. That leaves out texts th
 a passage in common.
 
 Groups of copies never become all pairs. Equal sets are one class, and in each slice's bucket
-the members meet one representative. The next round draws other representatives for the
-buckets that still join several components, and rounds go on until one finds no link.
+the members meet a few representatives, drawn by how much they share with all others. The next
+round draws again for the buckets that still join several components, and rounds go on until
+one finds no link.
 
 Null, empty and wordless texts have empty sets and link with nothing. Texts of fewer than
 five words count as one shingle. Every row is kept.
@@ -27,7 +28,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -35,7 +36,7 @@ from seawake.llm.components import connected_components
 from seawake.llm.tables import written
 
 WORDS, SLICES, PER_SLICE, BAND = 5, 48, 5, 1.5
-LEAST_SHARED = 3
+LEAST_SHARED, HEADS = 3, 4
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
@@ -119,12 +120,18 @@ def similar(texts: pd.Series, others: pd.Series) -> pd.Series:
 def _candidates(members: DataFrame, turn: int) -> DataFrame:
     """Pairs of a text and a representative from another component that share enough slices.
 
-    ``members`` has ``slice``, ``id`` and ``component``.
+    ``members`` has ``slice``, ``id``, ``component`` and ``weight``. Representatives are drawn
+    by weight; the first turn's first one is the member of greatest weight.
     """
-    heads = members.groupBy("slice").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"),
-        F.min(F.struct(F.xxhash64(F.lit(turn), "id").alias("draw"), "id", "component")).alias("head")).where("low <> high")
-    return (members.join(heads, "slice").where("component <> head.component")
+    def head(n: int) -> Column:
+        chance = F.lit(1.0) if not turn + n else F.pmod(F.xxhash64(F.lit(turn * HEADS + n), "id"), F.lit(1000)) / 1000.0
+        return F.max(F.struct((F.col("weight") * chance).alias("draw"), "id", "component"))
+
+    heads = (members.groupBy("slice").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                          F.array_distinct(F.array(*map(head, range(HEADS)))).alias("heads"))
+             .where("low <> high").select("slice", "heads"))
+    return (members.join(heads, "slice").select("id", "component", F.explode("heads").alias("head"))
+            .where("component <> head.component")
             .groupBy("id", F.col("head.id").alias("other")).agg(F.count("*").alias("shared"))
             .where(F.col("shared") >= LEAST_SHARED).select("id", "other"))
 
@@ -135,12 +142,13 @@ def link_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     classes = written(sketches.where("n_shingles > 0").groupBy("same").agg(F.min("id").alias("id")), "sets")
     members = (sketches.select("id", "slices").join(classes.select("id"), "id", "left_semi")
                .select("id", F.explode("slices").alias("slice")))
-    crowded = members.groupBy("slice").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high")
-    members = written(members.join(crowded.select("slice"), "slice", "left_semi"), "slices")
-    involved = members.select("id").distinct()
+    crowded = members.groupBy("slice").agg(F.count("*").alias("size")).where("size > 1")
+    members = written(members.join(crowded, "slice"), "slices")
+    # Of many edited copies the least edited shares the most slices with the others.
+    involved = written(members.groupBy("id").agg(F.sum("size").alias("weight")), "involved")
     texts = written(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
                     .join(involved, "id", "left_semi"), "texts")
-    groups = members.select("id", F.col("id").alias("component")).distinct()
+    groups = involved.withColumn("component", F.col("id"))
     links = tried = None
     for turn in range(1_000):
         pairs = _candidates(members.join(groups, "id"), turn)
@@ -155,8 +163,8 @@ def link_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             break
         links = new if links is None else links.unionByName(new)
         found = written(connected_components(links), "groups")
-        groups = (members.select("id").distinct().join(found, F.col("id") == F.col("node"), "left")
-                  .select("id", F.coalesce("component", "id").alias("component")))
+        groups = (involved.join(found, F.col("id") == F.col("node"), "left")
+                  .select("id", "weight", F.coalesce("component", "id").alias("component")))
     heads = classes.withColumnRenamed("id", "head")
     if links is not None:
         heads = heads.join(found, F.col("head") == F.col("node"), "left").select(
