@@ -129,26 +129,30 @@ def kth_greatest(df: DataFrame, column: str, k: int, few: int = 10_000) -> float
             return sorted((r[0] for r in df.where(F.col(column).between(low, high)).select(column).collect()), reverse=True)[k - 1]
 
 
+def draw(docs: DataFrame, weigh: Column, id_col: str, k: int | None, least_log_weight: float, seed: int) -> tuple[DataFrame, float]:
+    """Every document's ``log_weight`` and ``draw_key``, and the least key that is drawn."""
+    scores = written(docs.select(id_col, weigh.alias("log_weight"))
+                     .withColumn("draw_key", F.col("log_weight") + gumbel(id_col, seed)), "weights")
+    size = scores.where(F.col("log_weight") >= least_log_weight).count() if k is None else min(k, scores.count())
+    return scores, kth_greatest(scores, "draw_key", size) if size else float("inf")
+
+
 def resample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int | None = None,
              least_log_weight: float = -3.0, seed: int = 17) -> DataFrame:
     """Draw ``k`` documents; all their columns stay, with ``log_weight`` and ``draw_key`` added.
 
     By default k is the number of documents whose log weight reaches ``least_log_weight``, so
-    the size of the sample follows the quality of the corpus.
+    the size of the sample follows the quality of the corpus. Weighing the texts once more
+    costs less than moving them to their weights.
     """
     weigh = log_weight(docs, learn_weights(docs, labels, id_col, text_col), text_col)
-    key = F.col("log_weight") + gumbel(id_col, seed)
-    scores = written(docs.select(id_col, weigh.alias("log_weight")).withColumn("draw_key", key), "weights")
-    size = scores.where(F.col("log_weight") >= least_log_weight).count() if k is None else min(k, scores.count())
-    if not size:
-        return docs.withColumns({"log_weight": F.lit(0.0), "draw_key": F.lit(0.0)}).where(F.lit(False))
-    least = kth_greatest(scores, "draw_key", size)
-    drawn = docs if set(docs.columns) - {id_col} else scores
-    if drawn is docs:
-        drawn = docs.withColumn("log_weight", weigh).withColumn("draw_key", key)
-    return drawn.where(F.col("draw_key") >= least)
+    _, least = draw(docs, weigh, id_col, k, least_log_weight, seed)
+    weighed = docs.withColumn("log_weight", weigh)
+    return weighed.withColumn("draw_key", F.col("log_weight") + gumbel(id_col, seed)).where(F.col("draw_key") >= least)
 
 
 def quality_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents drawn from the whole corpus, with their log weights."""
-    return resample(docs, labels).select("doc_id", "log_weight", "draw_key")
+    """The ids of the documents drawn from the whole corpus, with their log weights."""
+    weigh = log_weight(docs, learn_weights(docs, labels))
+    scores, least = draw(docs, weigh, "doc_id", None, -3.0, 17)
+    return scores.where(F.col("draw_key") >= least)
