@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 READABLE_CODE = r"^\s*([+-]?)([0-9]+)\s*$"
 
 
-def type_code_value(code: Column) -> Column:
+def _type_code_value(code: Column) -> Column:
     """Integer value of a readable type code text, else null.
 
     Leading zeros are dropped before the cast so that long digit runs never
@@ -25,7 +25,7 @@ def type_code_value(code: Column) -> Column:
 
 def ship_category(code: Column) -> Column:
     """Fishing for 30, Cargo for 70-79, Tanker for 80-89; everything else is Other."""
-    value = type_code_value(code)
+    value = _type_code_value(code)
     return (
         F.when(value == 30, F.lit("Fishing"))
         .when(value.between(70, 79), F.lit("Cargo"))

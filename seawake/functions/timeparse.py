@@ -27,7 +27,7 @@ CANONICAL_FORMAT = "yyyy-MM-dd HH:mm:ss"
 EPOCH_SHAPE = r"^[0-9]+\z"
 ISO_SHAPE = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
              r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?"
-             r"(Z|[+-][0-9]{2}:[0-9]{2}| \+0000 UTC)?\z")
+             r"(Z|[+-](0[0-9]|1[0-8]):[0-5][0-9]| \+0000 UTC)?\z")
 YMD_SLASH_SHAPE = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 AB_SLASH_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 CANONICAL_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -65,7 +65,7 @@ def parse_report_time(text: Column, day_first: bool = False) -> Column:
     is_ymd = text.rlike(YMD_SLASH_SHAPE)
     is_ab = text.rlike(AB_SLASH_SHAPE)
 
-    iso_time = F.when(_digit(text, 12), F.concat(
+    iso_time = F.when(F.substring(text, 11, 1).isin("T", " ") & _digit(text, 12), F.concat(
         F.substring(text, 12, 5), F.lit(":"),
         F.when(F.substring(text, 17, 1) == ":", F.substring(text, 18, 2)).otherwise(F.lit("00")))) \
         .otherwise(F.lit("00:00:00"))

@@ -136,19 +136,23 @@ def top_vessels_by_reports(tracking: DataFrame, k: int = 3) -> DataFrame:
             .select("ship_category", "rank", "mmsi", "reports"))
 
 
-def reports_per_area(tracking: DataFrame, areas: DataFrame, max_areas: int = 10_000) -> DataFrame:
+def reports_per_area(tracking: DataFrame, areas: DataFrame, cell: float = 5.0) -> DataFrame:
     """Reports and distinct vessels inside each named area; overlapping areas each count.
 
-    The area table is a fixed list of boxes. Its row count is checked before it is
-    broadcast to the range join; every area appears, with zeros when empty.
+    Areas are spread over the ``cell``-degree grid cells they cover and reports join on their
+    own cell, so a report is compared only with areas nearby, however many there are. The
+    exact box decides. Every area appears, with zeros when empty.
     """
-    n_areas = areas.count()
-    if n_areas > max_areas:
-        raise ValueError(f"area table has {n_areas} rows, more than the {max_areas} broadcast bound")
-    boxes = F.broadcast(areas.select("area_id", "lat_min", "lat_max", "lon_min", "lon_max"))
-    t = tracking.select("mmsi", "latitude", "longitude")
-    inside = t.join(boxes, (t.latitude >= boxes.lat_min) & (t.latitude <= boxes.lat_max)
-                    & (t.longitude >= boxes.lon_min) & (t.longitude <= boxes.lon_max), "inner")
+    place = lambda degrees: F.floor(F.col(degrees) / cell)
+    covered = lambda low, high: F.explode(F.sequence(place(low), place(high)))
+    boxes = (areas.where("lat_min <= lat_max AND lon_min <= lon_max")
+             .select("area_id", "lat_min", "lat_max", "lon_min", "lon_max", covered("lat_min", "lat_max").alias("_row"))
+             .withColumn("_column", covered("lon_min", "lon_max")))
+    t = tracking.select("mmsi", "latitude", "longitude", place("latitude").alias("_row"),
+                        place("longitude").alias("_column"))
+    inside = t.join(boxes, ["_row", "_column"]).where(
+        F.col("latitude").between(F.col("lat_min"), F.col("lat_max"))
+        & F.col("longitude").between(F.col("lon_min"), F.col("lon_max")))
     counts = inside.groupBy("area_id").agg(F.count(F.lit(1)).alias("reports"),
                                            F.count_distinct("mmsi").alias("vessels"))
     return (areas.select("area_id", "area_name").join(counts, "area_id", "left")
@@ -194,10 +198,14 @@ def approx_vessels_per_cell(tracking: DataFrame, cell: int = 2, rsd: float = 0.0
         F.approx_count_distinct("mmsi", rsd).cast("double").alias("vessels_estimate"))
 
 
-def approx_vessels_per_bucket(tracking: DataFrame, minutes: int = 10, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct vessels per dashboard time bucket, null label included."""
+def approx_vessels_per_bucket(tracking: DataFrame, minutes: int = 10, lg_size: int = 13) -> DataFrame:
+    """Estimated distinct vessels per dashboard time bucket, null label included.
+
+    The sketch keeps small counts nearly exact; ``2 ** lg_size`` registers bound its error
+    for large ones to about 1%.
+    """
     return tracking.groupBy(bucket_label(F.col("timestamp"), minutes).alias("time")).agg(
-        F.approx_count_distinct("mmsi", rsd).cast("double").alias("vessels_estimate"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("mmsi", F.lit(lg_size))), F.lit(0)).cast("double").alias("vessels_estimate"))
 
 
 def approx_speed_quantiles_by_type(tracking: DataFrame, accuracy: int = 10_000) -> DataFrame:

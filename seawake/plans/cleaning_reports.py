@@ -113,7 +113,9 @@ def clean_envelopes_job(spark: SparkSession, tables_dir: str, day_first: bool =
 
 def cleaning_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of messages, position reports, each drop reason and kept rows for one batch."""
-    return _clean_all(spark, tables_dir).funnel.select(*FUNNEL_COUNTS, "dropped")
+    funnel = _clean_all(spark, tables_dir).funnel
+    # A sum without a key gives its one row for an empty batch as well.
+    return funnel.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in [*FUNNEL_COUNTS, "dropped"]])
 
 
 def category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

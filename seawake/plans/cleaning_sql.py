@@ -11,8 +11,8 @@ _MAKE = ("CASE WHEN CAST({h} AS INT) < 24 AND CAST({mi} AS INT) < 60 AND CAST({s
          "THEN TRY_CAST({y} || '-' || {mo} || '-' || {d} || ' ' || {h} || ':' || {mi} || ':' || {s} "
          "AS TIMESTAMP) END")
 
-_ISO_SHAPE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?(Z|[+-][0-9]{2}:[0-9]{2}| \+0000 UTC)?"
-_ISO_HAS_TIME = "regexp_full_match(substr(t, 12, 1), '[0-9]')"
+_ISO_SHAPE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?(Z|[+-](0[0-9]|1[0-8]):[0-5][0-9]| \+0000 UTC)?"
+_ISO_HAS_TIME = "regexp_full_match(substr(t, 11, 2), '[T ][0-9]')"
 _ISO_LOCAL = _MAKE.format(
     y="substr(t, 1, 4)", mo="substr(t, 6, 2)", d="substr(t, 9, 2)",
     h=f"CASE WHEN {_ISO_HAS_TIME} THEN substr(t, 12, 2) ELSE '00' END",

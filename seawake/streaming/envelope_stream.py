@@ -1,25 +1,16 @@
-"""Streaming ingest of envelope files into the stored table, one file per micro-batch.
-
-``readStream`` lists the envelope folder and hands each new file (oldest first)
-to ``foreachBatch``, which applies it with the same set-based planner as the batch
-ingest. Besides the table, three small states are kept current after every
-micro-batch:
-
-* ``latest``: each vessel's latest stored rows (ties included);
-* ``trend``: stored reports per ten-minute dashboard bucket;
-* ``funnel``: running cleaning-funnel totals, files and rejected files;
-* ``files``: the log of applied files, each with its own funnel counts, whether it
-  was rejected and its count of kept rows without a vessel id.
-
-All three are written in one job per batch id, as one versioned table folder
-partitioned by state kind; readers take the newest finished version.
-
-Exactly once across stops and restarts: the stream checkpoint records which
-files each batch id holds; a batch log records ``prepared`` once the state
-versions and the staged table rewrite exist (both derived from the table as it
-was before the file) and ``done`` once the rewrite is published. A replayed batch
-that is done is skipped; one that is only prepared just publishes its staged data.
-Late reports are always accepted: there is no watermark.
+"""Streaming ingest of envelope files into the stored position table.
+
+Files arrive in a folder, and each micro-batch takes one of them. Spark's file sink appends
+it to the arrivals, which hold one row per file, parsed once. The sink's own log commits a
+micro-batch as a whole and only once, so a stop at any point neither loses nor repeats a file.
+
+The current table is the base table with the arrivals applied in file-name order by the same
+plan as the batch ingest. Arrival order, late files and restarts therefore cannot change it,
+and each micro-batch costs the same however large the table is. The latest positions, traffic
+counts, funnel totals and file log are views of that plan, current after each micro-batch.
+
+Reading costs grow with the arrivals. ``fold_arrivals`` writes the current table to a new
+folder, from which a new stream can start.
 """
 
 from __future__ import annotations
@@ -27,243 +18,97 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType, StringType, StructType
 
-from seawake.functions import bucket_label
 from seawake.operators.fleet import latest_positions
 from seawake.operators.stats import traffic_trend
 from seawake.plans.clean import FUNNEL_COUNTS
-from seawake.plans.ingest import KEY, plan_message_batches
+from seawake.plans.ingest import IngestPlan, plan_message_batches
 from seawake.schemas import DATA_COLUMNS, ENVELOPE_SCHEMA, TRACKING_COLUMNS
-from seawake.session import checkpoint_root, use_utc
-from seawake.sources.store import (create_tracking_table, fs_path, path_exists, publish_staged_partitions,
-                                   read_tracking, stage_tracking_partitions, with_report_date)
+from seawake.session import use_utc
+from seawake.sources.envelopes import envelope_messages, parse_envelope_files
+from seawake.sources.store import create_tracking_table, path_exists, read_tracking, write_tracking_partitions
 
-FUNNEL_TOTALS = ["files", "rejected_files", *FUNNEL_COUNTS]
+ARRIVAL_SCHEMA = StructType().add("batch_file", StringType()).add("messages", ArrayType(ENVELOPE_SCHEMA))
 
 
 @dataclass(frozen=True)
 class StreamPaths:
-    """Where a stream keeps its table, its states and its checkpoint."""
+    """Where a stream finds its base table and keeps its arrivals and its checkpoint.
+
+    ``day_first`` reads dates such as 03/07/2026 as the 3rd of July.
+    """
 
     table: str
     state: str
     checkpoint: str
+    day_first: bool = False
 
-    def part(self, name: str) -> str:
-        return os.path.join(self.state, name)
-
-
-FILE_LOG = ["batch_file", *FUNNEL_COUNTS, "rejected", "id_less_rows"]
-STATE_COLUMNS = {
-    "latest": DATA_COLUMNS,
-    "trend": ["time", "count"],
-    "funnel": FUNNEL_TOTALS,
-    "files": FILE_LOG,
-}
-STATE_SCHEMA = ("kind string, mmsi bigint, ship_name string, ship_category string, latitude double, "
-                "longitude double, sog double, cog double, heading int, timestamp string, time string, "
-                "count bigint, " + ", ".join(f"{c} bigint" for c in FUNNEL_TOTALS)
-                + ", batch_file string, rejected boolean, id_less_rows bigint")
-
-
-def _version_path(paths: StreamPaths, version: int) -> str:
-    return os.path.join(paths.part("states"), f"version={version}")
-
-
-def _newest_version(spark: SparkSession, paths: StreamPaths) -> int | None:
-    finished = [b for b, p in _log(spark, paths).items() if "done" in p]
-    return max(finished) if finished else None
-
-
-def read_state(spark: SparkSession, paths: StreamPaths, name: str) -> DataFrame | None:
-    """The newest finished version of a state (``latest``, ``trend`` or ``funnel``), or None."""
-    return _state_at(spark, paths, name, _newest_version(spark, paths))
-
-
-def _state_at(spark: SparkSession, paths: StreamPaths, name: str, version: int | None) -> DataFrame | None:
-    if version is None:
-        return None
-    states = spark.read.schema(STATE_SCHEMA).parquet(_version_path(paths, version))
-    return states.filter(F.col("kind") == name).select(*STATE_COLUMNS[name])
-
-
-def _write_states(spark: SparkSession, paths: StreamPaths, batch_id: int, **states: DataFrame) -> None:
-    """Write one version of all states in a single job, partitioned by state kind."""
-    fields = [f.split(" ")[0] for f in STATE_SCHEMA.split(", ")]
-    types = dict(f.split(" ") for f in STATE_SCHEMA.split(", "))
-    union = None
-    for kind, df in states.items():
-        padded = df.select(*[
-            (F.lit(kind) if c == "kind" else F.col(c) if c in STATE_COLUMNS[kind] else F.lit(None))
-            .cast(types[c]).alias(c) for c in fields])
-        union = padded if union is None else union.unionByName(padded)
-    union.write.mode("overwrite").partitionBy("kind").parquet(_version_path(paths, batch_id))
-
-
-def _log(spark: SparkSession, paths: StreamPaths) -> dict[int, dict[str, str]]:
-    """Batch log: one marker file per batch id and phase, holding the staged folder."""
-    fs, log_dir = fs_path(spark, paths.part("log"))
-    if not fs.exists(log_dir):
-        return {}
-    phases: dict[int, dict[str, str]] = {}
-    for status in fs.listStatus(log_dir):
-        name = status.getPath().getName()
-        if name.count(".") != 1:
-            continue
-        batch_id, phase = name.split(".")
-        stream = fs.open(status.getPath())
-        try:
-            staged = spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-        phases.setdefault(int(batch_id), {})[phase] = staged
-    return phases
-
-
-def _append_log(spark: SparkSession, paths: StreamPaths, batch_id: int, phase: str, staged: str) -> None:
-    fs, log_dir = fs_path(spark, paths.part("log"))
-    marker = spark._jvm.org.apache.hadoop.fs.Path(log_dir, f"{batch_id}.{phase}")
-    out = fs.create(marker, True)
-    try:
-        out.write(bytearray(staged.encode("utf-8")))
-        out.hsync()
-    finally:
-        out.close()
-
-
-def _next_latest(previous: DataFrame, written: DataFrame) -> DataFrame:
-    """Latest rows after a file: previous latest rows not replaced, plus the file's rows."""
-    kept_prev = previous.join(written.select(*KEY), KEY, "left_anti")
-    return latest_positions(kept_prev.unionByName(written.select(*DATA_COLUMNS)))
-
-
-def _next_trend(previous: DataFrame, written: DataFrame, removed: DataFrame) -> DataFrame:
-    """Bucket counts after a file: plus its rows, minus the stored rows they replaced."""
-    delta = (written.select(bucket_label(F.col("timestamp")).alias("time"), F.lit(1).alias("count"))
-             .unionByName(removed.select(bucket_label(F.col("timestamp")).alias("time"),
-                                         F.lit(-1).alias("count"))))
-    both = previous.select("time", F.col("count").cast("long")).unionByName(
-        delta.select("time", F.col("count").cast("long")))
-    return (both.groupBy("time").agg(F.sum("count").alias("count"))
-            .filter(F.col("count") > 0))
-
-
-def _next_funnel(previous: DataFrame | None, funnel: DataFrame) -> DataFrame:
-    current = funnel.agg(F.count(F.lit(1)).alias("files"),
-                         F.count_if(F.col("rejected")).alias("rejected_files"),
-                         *[F.sum(c).alias(c) for c in FUNNEL_COUNTS])
-    current = current.select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                               for c in FUNNEL_TOTALS])
-    if previous is None:
-        return current
-    both = previous.select(*FUNNEL_TOTALS).unionByName(current)
-    return both.agg(*[F.sum(c).cast("bigint").alias(c) for c in FUNNEL_TOTALS])
-
-
-def _next_files(previous: DataFrame | None, funnel: DataFrame) -> DataFrame:
-    current = funnel.select(*FILE_LOG)
-    return current if previous is None else previous.select(*FILE_LOG).unionByName(current)
-
-
-def _prepare(spark: SparkSession, paths: StreamPaths, messages: DataFrame, batch_id: int,
-             previous: int | None) -> str:
-    existing = read_tracking(spark, paths.table).select(*TRACKING_COLUMNS)
-    plan = plan_message_batches(existing, messages, "batch_file", persist=True)
-    # Checkpointing the file's written rows and funnel cuts their lineage, so the
-    # state and table plans built on them stay small to plan.
-    written = plan.written.checkpoint()
-    funnel = plan.funnel.checkpoint()
-    removed = existing.join(written.select(*KEY).distinct(), KEY, "left_semi")
-    # Rows that end in the table: of several files in one micro-batch, the last one per key.
-    last_file = F.max("batch_file").over(Window.partitionBy(*KEY))
-    survivors = written.withColumn("_last", last_file).filter(F.col("batch_file") == F.col("_last"))
-
-    prev_latest = _state_at(spark, paths, "latest", previous)
-    if prev_latest is None:
-        prev_latest = latest_positions(existing).select(*DATA_COLUMNS)
-    prev_trend = _state_at(spark, paths, "trend", previous)
-    if prev_trend is None:
-        prev_trend = traffic_trend(existing)
-    prev_funnel = _state_at(spark, paths, "funnel", previous)
-    prev_files = _state_at(spark, paths, "files", previous)
-
-    _write_states(spark, paths, batch_id,
-                  latest=_next_latest(prev_latest, survivors),
-                  trend=_next_trend(prev_trend, survivors, removed),
-                  funnel=_next_funnel(prev_funnel, funnel),
-                  files=_next_files(prev_files, funnel))
-
-    staged = os.path.join(paths.state, "staged", f"batch={batch_id}")
-    touched = with_report_date(written.select("timestamp")).select("report_date").distinct()
-    untouched = existing.join(written.select(*KEY).distinct(), KEY, "left_anti")
-    table = untouched.unionByName(survivors.select(*TRACKING_COLUMNS))
-    rewrite = with_report_date(table).join(touched, "report_date", "left_semi")
-    stage_tracking_partitions(spark, rewrite, staged)
-    plan.release()
-    return staged
-
-
-def apply_file_batch(spark: SparkSession, paths: StreamPaths, batch: DataFrame, batch_id: int) -> None:
-    """Apply one micro-batch of envelope rows (``batch_file`` plus the message fields)."""
-    use_utc(spark)
-    log = _log(spark, paths)
-    phases = log.get(batch_id, {})
-    if "done" in phases:
-        return
-    if "prepared" in phases:
-        staged = phases["prepared"]
-    else:
-        # States derive from the newest finished batch before this one.
-        finished = [b for b, p in log.items() if "done" in p and b < batch_id]
-        previous = max(finished) if finished else None
-        # The micro-batch scans its file in one task, in array order, so an id
-        # taken here orders messages within the file.
-        messages = batch.withColumn("seq", F.monotonically_increasing_id())
-        staged = _prepare(spark, paths, messages, batch_id, previous)
-        _append_log(spark, paths, batch_id, "prepared", staged)
-    if path_exists(spark, staged):
-        publish_staged_partitions(spark, staged, paths.table)
-    _append_log(spark, paths, batch_id, "done", staged)
+    @property
+    def arrivals(self) -> str:
+        return os.path.join(self.state, "arrivals")
 
 
 def start_envelope_stream(spark: SparkSession, source_dir: str, paths: StreamPaths,
                           available_now: bool = True) -> StreamingQuery:
-    """Start (or resume from its checkpoint) the ingest stream over ``source_dir``.
+    """Start the ingest over ``source_dir``, or resume it from its checkpoint.
 
-    With ``available_now`` the query processes every file present, one per
-    micro-batch, and stops; otherwise it keeps listing the folder for new files.
+    With ``available_now`` the query takes every file present, one per micro-batch, and
+    stops; otherwise it keeps listing the folder for new files.
     """
     use_utc(spark)
-    checkpoint_root(spark)
     create_tracking_table(spark, paths.table)
-    stream = (spark.readStream.schema(ENVELOPE_SCHEMA).option("multiLine", True)
-              .option("maxFilesPerTrigger", 1).json(source_dir)
-              .select(F.col("_metadata.file_name").alias("batch_file"),
-                      "MessageType", "MetaData", "Message"))
-    writer = (stream.writeStream.option("checkpointLocation", paths.checkpoint)
-              .foreachBatch(lambda df, batch_id: apply_file_batch(spark, paths, df, batch_id)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    files = spark.readStream.option("wholetext", True).option("maxFilesPerTrigger", 1).text(source_dir)
+    writer = (parse_envelope_files(files).writeStream.format("parquet").option("path", paths.arrivals)
+              .option("checkpointLocation", paths.checkpoint))
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
+
+
+def arrived_files(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The files taken so far, with their messages; null messages mark an unreadable file."""
+    if not path_exists(spark, paths.arrivals):
+        return spark.createDataFrame([], ARRIVAL_SCHEMA)
+    return spark.read.schema(ARRIVAL_SCHEMA).parquet(paths.arrivals)
+
+
+def _plan(spark: SparkSession, paths: StreamPaths) -> IngestPlan:
+    messages = envelope_messages(arrived_files(spark, paths)).withColumnRenamed("position", "seq")
+    return plan_message_batches(read_tracking(spark, paths.table).select(*TRACKING_COLUMNS), messages, "batch_file",
+                                paths.day_first)
+
+
+def current_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The stored table after all arrivals."""
+    return _plan(spark, paths).table.select(*TRACKING_COLUMNS)
 
 
 def latest_state(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Current latest rows per vessel as kept by the stream."""
-    return read_state(spark, paths, "latest")
+    """Each vessel's latest rows after all arrivals."""
+    return latest_positions(current_table(spark, paths)).select(*DATA_COLUMNS)
 
 
 def trend_state(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Current ten-minute bucket counts as kept by the stream."""
-    return read_state(spark, paths, "trend")
+    """Reports per ten-minute bucket after all arrivals."""
+    return traffic_trend(current_table(spark, paths))
+
+
+def file_log(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Every file with its own funnel, whether it was rejected, and whether it was unreadable."""
+    files = arrived_files(spark, paths).select("batch_file", F.col("messages").isNull().alias("unreadable"))
+    funnel = _plan(spark, paths).funnel.select("batch_file", *FUNNEL_COUNTS, "rejected", "id_less_rows")
+    return files.join(funnel, "batch_file", "left").fillna(0).fillna(False, subset=["rejected"])
 
 
 def funnel_state(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Current funnel totals as kept by the stream."""
-    return read_state(spark, paths, "funnel")
+    """Running totals of the cleaning funnel over all files, in one row."""
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+    return file_log(spark, paths).agg(F.count("*").alias("files"), F.count_if("rejected").alias("rejected_files"),
+                                      *map(total, FUNNEL_COUNTS))
 
 
-def file_log(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Applied files with their own funnel counts; rejected files carry ``rejected``."""
-    return read_state(spark, paths, "files")
+def fold_arrivals(spark: SparkSession, paths: StreamPaths, table_path: str) -> None:
+    """Write the current table to a new folder, the base for a new stream."""
+    write_tracking_partitions(spark, current_table(spark, paths), table_path)

@@ -7,10 +7,11 @@ from seawake.operators import fleet, stats
 from seawake.plans.ingest import ingest_envelope_files
 from seawake.schemas import DATA_COLUMNS
 from seawake.sources.store import read_tracking
-from seawake.streaming.envelope_stream import (StreamPaths, file_log, funnel_state, latest_state,
-                                               start_envelope_stream, trend_state)
+from seawake.streaming.envelope_stream import (StreamPaths, current_table, file_log, fold_arrivals, funnel_state,
+                                               latest_state, start_envelope_stream, trend_state)
 
-FILES = [("f1.json", BATCH_ONE), ("f2.json", ID_LESS), ("f3.json", BATCH_TWO)]
+# The newest file arrives first, and one holds an empty array.
+FILES = [("f3.json", BATCH_TWO), ("f2.json", ID_LESS), ("f1.json", BATCH_ONE), ("f4.json", [])]
 
 
 def _arrive(folder, name, messages, t):
@@ -35,9 +36,13 @@ def test_stream_with_restart_equals_batch(spark, workdir):
     batch_table = os.path.join(workdir, "batch_table")
     ingest_envelope_files(spark, batch_source, batch_table)
 
-    streamed = read_tracking(spark, paths.table)
+    streamed = current_table(spark, paths)
     batched = read_tracking(spark, batch_table)
-    assert sorted(tuple(r) for r in streamed.collect()) == sorted(tuple(r) for r in batched.collect())
+    columns = ["id", *DATA_COLUMNS]
+    rows = sorted(tuple(r) for r in batched.select(*columns).collect())
+    assert sorted(tuple(r) for r in streamed.select(*columns).collect()) == rows
+    fold_arrivals(spark, paths, os.path.join(workdir, "folded"))
+    assert sorted(tuple(r) for r in read_tracking(spark, os.path.join(workdir, "folded")).select(*columns).collect()) == rows
 
     expected_latest = fleet.latest_positions(batched).select(*DATA_COLUMNS)
     assert sorted(tuple(r) for r in latest_state(spark, paths).collect()) == \
@@ -45,8 +50,26 @@ def test_stream_with_restart_equals_batch(spark, workdir):
     assert sorted(tuple(r) for r in trend_state(spark, paths).collect()) == \
         sorted(tuple(r) for r in stats.traffic_trend(batched).collect())
     totals = funnel_state(spark, paths).first()
-    assert (totals.files, totals.rejected_files, totals.messages, totals.kept) == (3, 1, 18, 7)
+    assert (totals.files, totals.rejected_files, totals.messages, totals.kept) == (4, 1, 18, 7)
     log = {r.batch_file: r for r in file_log(spark, paths).collect()}
-    assert sorted(log) == ["f1.json", "f2.json", "f3.json"]
+    assert sorted(log) == ["f1.json", "f2.json", "f3.json", "f4.json"]
     assert [f for f, r in log.items() if r.rejected] == ["f2.json"] and log["f2.json"].id_less_rows == 1
     assert log["f1.json"].kept == 5
+
+
+def test_cut_off_file_is_set_aside(spark, workdir):
+    """The last file is cut inside its last message, as by a broken transfer."""
+    source = os.path.join(workdir, "arrivals")
+    write_batch(source, "f1.json", BATCH_ONE)
+    cut = write_batch(source, "f2.json", BATCH_TWO)
+    with open(cut, encoding="utf-8") as whole:
+        text = whole.read()
+    with open(cut, "w", encoding="utf-8") as damaged:
+        damaged.write(text[:-10])
+    paths = StreamPaths(os.path.join(workdir, "table"), os.path.join(workdir, "state"), os.path.join(workdir, "checkpoint"))
+    start_envelope_stream(spark, source, paths).awaitTermination()
+    assert [(r.batch_file, r.unreadable, r.messages > 0) for r in file_log(spark, paths).orderBy("batch_file").collect()] == [
+        ("f1.json", False, True), ("f2.json", True, False)]
+    report = ingest_envelope_files(spark, source, os.path.join(workdir, "batch_table"))
+    assert [r.batch_file for r in report.unreadable.collect()] == ["f2.json"]
+    assert read_tracking(spark, os.path.join(workdir, "batch_table")).count() == current_table(spark, paths).count() == 5
