@@ -64,8 +64,8 @@ def judge_captures(captures: DataFrame, changes: DataFrame, id_col: str = "page_
                     (F.col("verdict") == "allow").alias("allowed"), "entry", "list_name")
     verdicts = (tried.join(valid, ["entry", "month"]).where(within)
                 .groupBy(id_col, url_col, time_col).agg(F.max(rank).alias("best")))
-    same = [slim[c].eqNullSafe(verdicts[c]) if c != id_col else slim[c] == verdicts[c] for c in (id_col, url_col, time_col)]
-    return (slim.join(verdicts, same[0] & same[1] & same[2], "left")
-            .select(slim[id_col], slim[url_col], slim[time_col], F.col("best.entry").alias("entry"),
+    # A verdict has an id, a URL and a time, so captures that lack one find none.
+    return (slim.join(verdicts, [id_col, url_col, time_col], "left")
+            .select(id_col, url_col, time_col, F.col("best.entry").alias("entry"),
                     F.col("best.list_name").alias("list_name"),
                     F.coalesce(~F.col("best.allowed"), F.lit(False)).alias("blocked")))
