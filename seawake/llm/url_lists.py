@@ -27,7 +27,7 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     """
     of = Window.partitionBy("list_name", "entry").orderBy("changed_at", F.col("action") == "add", "verdict")
     return (changes.dropna(subset=["list_name", "entry", "verdict", "action", "changed_at"])
-            .withColumn("entry", F.lower(F.rtrim(F.lit("/"), "entry")))
+            .withColumn("entry", F.lower(F.rtrim("entry", F.lit("/"))))
             .withColumn("valid_to", F.lead("changed_at").over(of))
             .where((F.col("action") == "add") & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("changed_at"))))
             .select("list_name", "entry", "verdict", F.col("changed_at").alias("valid_from"), "valid_to"))
@@ -37,8 +37,8 @@ def with_entries(captures: DataFrame, url_col: str) -> DataFrame:
     """Add ``entries``: every list entry that could cover the URL, the host in lower case."""
     host = F.lower(F.regexp_extract(url_col, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1))
     path = F.regexp_extract(url_col, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]+/([^?#]*)", 1)
-    split = captures.withColumns({"host_parts": F.split(F.rtrim(F.lit("."), host), r"\."), "path_parts": F.split(
-        F.lower(F.rtrim(F.lit("/"), path)), "/")})
+    split = captures.withColumns({"host_parts": F.split(F.rtrim(host, F.lit(".")), r"\."), "path_parts": F.split(
+        F.lower(F.rtrim(path, F.lit("/"))), "/")})
     hosts = F.transform("host_parts", lambda _, i: F.array_join(F.slice("host_parts", i + 1, F.size("host_parts")), "."))
     with_hosts = split.withColumn("hosts", hosts)
     paths = F.transform("path_parts", lambda _, i: F.concat_ws(
