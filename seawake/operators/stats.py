@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seawake.functions import (bucket_label, floor_cell, parse_canonical_time,
+from seawake.functions import (bucket_label, floor_cell, parse_canonical_time, parse_report_time,
                                report_date, truncated_cell)
 from seawake.operators.fleet import latest_positions
 
@@ -136,23 +136,65 @@ def top_vessels_by_reports(tracking: DataFrame, k: int = 3) -> DataFrame:
             .select("ship_category", "rank", "mmsi", "reports"))
 
 
-def reports_per_area(tracking: DataFrame, areas: DataFrame, cell: float = 5.0) -> DataFrame:
-    """Reports and distinct vessels inside each named area; overlapping areas each count.
+def rows_in_areas(tracking: DataFrame, areas: DataFrame, cell: float = 5.0) -> DataFrame:
+    """Every row once for each area that holds it, with ``area_id`` and ``area_name``.
 
-    Areas are spread over the ``cell``-degree grid cells they cover and reports join on their
-    own cell, so a report is compared only with areas nearby, however many there are. The
-    exact box decides. Every area appears, with zeros when empty.
+    Areas are spread over the ``cell``-degree grid cells they cover and rows join on their own
+    cell, so a row is compared only with areas nearby, however many there are. The exact box,
+    edges inclusive, decides.
     """
     place = lambda degrees: F.floor(F.col(degrees) / cell)
     covered = lambda low, high: F.explode(F.sequence(place(low), place(high)))
     boxes = (areas.where("lat_min <= lat_max AND lon_min <= lon_max")
-             .select("area_id", "lat_min", "lat_max", "lon_min", "lon_max", covered("lat_min", "lat_max").alias("_row"))
+             .select("area_id", "area_name", "lat_min", "lat_max", "lon_min", "lon_max",
+                     covered("lat_min", "lat_max").alias("_row"))
              .withColumn("_column", covered("lon_min", "lon_max")))
-    t = tracking.select("mmsi", "latitude", "longitude", place("latitude").alias("_row"),
-                        place("longitude").alias("_column"))
-    inside = t.join(boxes, ["_row", "_column"]).where(
+    placed = tracking.withColumns({"_row": place("latitude"), "_column": place("longitude")})
+    return placed.join(boxes, ["_row", "_column"]).where(
         F.col("latitude").between(F.col("lat_min"), F.col("lat_max"))
-        & F.col("longitude").between(F.col("lon_min"), F.col("lon_max")))
+        & F.col("longitude").between(F.col("lon_min"), F.col("lon_max"))).select(*tracking.columns, "area_id", "area_name")
+
+
+def area_dwell_time(tracking: DataFrame, areas: DataFrame) -> DataFrame:
+    """Per vessel and area entered: reports inside, first and last time there, and the seconds between.
+
+    Dates are read day first; rows without a readable time are left out.
+    """
+    timed = (tracking.select("mmsi", "latitude", "longitude", parse_report_time(F.col("timestamp"), True).alias("time"))
+             .where(F.col("time").isNotNull()))
+    spent = F.unix_seconds(F.max("time")) - F.unix_seconds(F.min("time"))
+    return rows_in_areas(timed, areas).groupBy("mmsi", "area_id", "area_name").agg(
+        F.count("*").alias("reports"), F.min("time").alias("first_time"), F.max("time").alias("last_time"),
+        spent.alias("dwell_seconds"))
+
+
+def vessel_track_gaps(tracking: DataFrame, min_gap_seconds: int = 86_400) -> DataFrame:
+    """Stretches longer than ``min_gap_seconds`` between a vessel's consecutive reports.
+
+    Dates are read day first; rows without a readable time are left out, and of several rows
+    at one time the one with the greatest id gives the position. No gap fits between two
+    reports of one period of that length, so only each period's first and last report are
+    compared, which keeps a busy vessel's rows out of one window.
+    """
+    time = parse_report_time(F.col("timestamp"), True)
+    timed = tracking.select("mmsi", "id", "latitude", "longitude", time.alias("time")).where(F.col("time").isNotNull())
+    periods = timed.groupBy("mmsi", F.floor(F.unix_seconds("time") / min_gap_seconds).alias("period")).agg(
+        F.min(F.struct("time", (-F.col("id")).alias("order"), "latitude", "longitude")).alias("opening"),
+        F.max(F.struct("time", "id", "latitude", "longitude")).alias("closing"))
+    before = F.lag("closing").over(Window.partitionBy("mmsi").orderBy("period"))
+    gap = F.unix_seconds("opening.time") - F.unix_seconds("before.time")
+    return (periods.withColumn("before", before).withColumn("gap_seconds", gap).where(F.col("gap_seconds") > min_gap_seconds)
+            .select("mmsi", F.col("before.time").alias("gap_start"), F.col("opening.time").alias("gap_end"), "gap_seconds",
+                    F.col("before.latitude").alias("start_latitude"), F.col("before.longitude").alias("start_longitude"),
+                    F.col("opening.latitude").alias("end_latitude"), F.col("opening.longitude").alias("end_longitude")))
+
+
+def reports_per_area(tracking: DataFrame, areas: DataFrame) -> DataFrame:
+    """Reports and distinct vessels inside each named area; overlapping areas each count.
+
+    Every area appears, with zeros when empty.
+    """
+    inside = rows_in_areas(tracking.select("mmsi", "latitude", "longitude"), areas)
     counts = inside.groupBy("area_id").agg(F.count(F.lit(1)).alias("reports"),
                                            F.count_distinct("mmsi").alias("vessels"))
     return (areas.select("area_id", "area_name").join(counts, "area_id", "left")

@@ -192,3 +192,13 @@ def check_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 def verify_tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All integrity checks on the stored table."""
     return quality.verify_tracking(_tracking(spark, tables_dir))
+
+
+def area_dwell_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time between each vessel's first and last stored report inside each named sea area."""
+    return stats.area_dwell_time(_tracking(spark, tables_dir), read_table(spark, tables_dir, "sea_areas"))
+
+
+def vessel_track_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of more than a day between consecutive stored reports of a vessel."""
+    return stats.vessel_track_gaps(_tracking(spark, tables_dir))
