@@ -6,15 +6,16 @@ so a slice differs only where the two sets differ. Similar sets of one size band
 few elements, and by the pigeonhole principle most of their slices are equal. Texts that
 share a slice are candidates, and each candidate pair is verified on its whole sets.
 
-Slices hold about five elements. At the threshold at least a quarter of ``SLICES`` stay
-equal, so a pair that shares fewer than ``LEAST_SHARED`` is linked less than once in a
-thousand times even there, and practically never above. That leaves out texts that have only
-a passage in common.
-
 Groups of copies never become all pairs. Equal sets are one class, and in each slice's bucket
-the members meet a few representatives, drawn by how much they share with all others. The next
-round draws again for the buckets that still join several components, and rounds go on until
-one finds no link.
+the members meet a few representatives, drawn by how much they share with all others. That
+joins nearly every group.
+
+What is still apart is then searched exactly. Two linked sets have in common at least one of the
+rarest quarter of either's shingles, in any order of shingles that all texts share. Only texts of
+different groups meet there, and the largest group of a shingle never meets itself. Texts that
+hold a common passage, or many edits of their own, have no such shingle in common and cost nothing.
+A text takes part if it shares any slice with another one. At the threshold a quarter of
+``SLICES`` stay equal, so a linked pair shares none in about two of a million cases.
 
 Null, empty and wordless texts have empty sets and link with nothing. Texts of fewer than
 five words count as one shingle. Every row is kept.
@@ -37,6 +38,8 @@ from seawake.llm.tables import written
 
 WORDS, SLICES, PER_SLICE, BAND = 5, 48, 5, 1.5
 LEAST_SHARED, HEADS = 3, 4
+#: Places of the table of shingle counts, which has this size for any number of texts.
+PLACES = 1 << 20
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
@@ -117,25 +120,84 @@ def similar(texts: pd.Series, others: pd.Series) -> pd.Series:
     return pd.Series([pair(t, o) for t, o in zip(texts, others)], dtype="bool")
 
 
-def _candidates(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs of a text and a representative from another component that share enough slices.
+def _met_in_slices(members: DataFrame) -> DataFrame:
+    """Pairs of a text (``id``) and a representative (``other``) that share enough slices.
 
-    ``members`` has ``slice``, ``id``, ``component`` and ``weight``. Representatives are drawn
-    by weight; the first turn's first one is the member of greatest weight.
+    ``members`` has ``slice``, ``id`` and ``weight``. The first representative is the member of
+    greatest weight, the others are drawn by weight.
     """
     def head(n: int) -> Column:
-        chance = F.lit(1.0) if not turn + n else F.pmod(F.xxhash64(F.lit(turn * HEADS + n), "id"), F.lit(1000)) / 1000.0
-        return F.max(F.struct((F.col("weight") * chance).alias("draw"), "id", "component"))
-
-    heads = (members.groupBy("slice").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                          F.array_distinct(F.array(*map(head, range(HEADS)))).alias("heads"))
-             .where("low <> high").select("slice", "heads"))
-    return (members.join(heads, "slice").select("id", "component", F.explode("heads").alias("head"))
-            .where("component <> head.component")
-            .groupBy("id", F.col("head.id").alias("other")).agg(F.count("*").alias("shared"))
+        chance = F.pmod(F.xxhash64(F.lit(n), "id"), F.lit(1000)) / 1000.0 if n else F.lit(1.0)
+        return F.max(F.struct((F.col("weight") * chance).alias("draw"), "id"))["id"]
+
+    heads = members.groupBy("slice").agg(F.array_distinct(F.array(*map(head, range(HEADS)))).alias("heads"))
+    return (members.join(heads, "slice").select("id", F.explode("heads").alias("other")).where("id <> other")
+            .groupBy("id", "other").agg(F.count("*").alias("shared"))
             .where(F.col("shared") >= LEAST_SHARED).select("id", "other"))
 
 
+def _places(held: np.ndarray) -> np.ndarray:
+    return (held % np.uint64(PLACES)).astype(np.int64)
+
+
+def shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How many shingles of all texts fall in each place."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(PLACES, np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                np.add.at(sums, _places(shingles(text.as_py())), 1)
+        used = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(sums[used])], ["place", "n"])
+
+    found = (texts.select("text").mapInArrow(count, "place bigint, n bigint")
+             .groupBy("place").agg(F.sum("n").alias("n")).toPandas())
+    counts = np.zeros(PLACES, np.int64)
+    counts[found["place"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    return counts
+
+
+def rarest(held: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The set's rarest shingles, as many as any similar set must meet at least once."""
+    kept = len(held) - -(-75 * len(held) // 100) + 1
+    return held[np.lexsort((held, counts[_places(held)]))[:kept]]
+
+
+def _met_in_rare_shingles(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """All pairs of texts from different groups that could still be similar."""
+    counts = texts.sparkSession.sparkContext.broadcast(shingle_counts(texts))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingles(text.as_py()) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(list(map(len, sets)), pa.int64()),
+                 pa.array([rarest(s, counts.value).view(np.int64) for s in sets], pa.list_(pa.int64()))], ["id", "size", "rare"])
+
+    held = (texts.select("id", "text").mapInArrow(pick, "id bigint, size bigint, rare array<bigint>")
+            .join(groups, "id").select("id", "size", "component", F.explode("rare").alias("shingle")))
+    held = written(held, "rare")
+    largest = (held.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+               .groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("groups"))
+               .where("groups > 1").select("shingle", "largest"))
+    mixed = written(held.join(largest, "shingle"), "mixed")
+    a, b = mixed.where("component <> largest").alias("a"), mixed.alias("b")
+    # Beyond its rarest shingles a set has less than three quarters of its size to share.
+    return (a.join(b, F.col("a.shingle") == F.col("b.shingle"))
+            .where("a.component <> b.component AND (b.component = b.largest OR a.id > b.id)")
+            .groupBy(F.greatest("a.id", "b.id").alias("id"), F.least("a.id", "b.id").alias("other"))
+            .agg(F.count("*").alias("met"), F.max(F.greatest("a.size", "b.size")).alias("most"),
+                 F.max(F.col("a.size") + F.col("b.size")).alias("both"))
+            .where("7 * (met + ceil(0.75 * most) - 1) >= 3 * both").select("id", "other"))
+
+
+def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs whose whole sets are similar, as links ``a``-``b``."""
+    others = texts.select(F.col("id").alias("other"), F.col("text").alias("other_text"))
+    return written(pairs.join(texts, "id").join(others, "other").where(similar("text", "other_text"))
+                   .select(F.col("id").alias("a"), F.col("other").alias("b")), "pairs")
+
+
 def link_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, ``n_shingles`` and ``component_id``, the smallest id reachable."""
     sketches = written(sketch_texts(docs, id_col, text_col), "sketches")
@@ -148,27 +210,14 @@ def link_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     involved = written(members.groupBy("id").agg(F.sum("size").alias("weight")), "involved")
     texts = written(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
                     .join(involved, "id", "left_semi"), "texts")
-    groups = involved.withColumn("component", F.col("id"))
-    links = tried = None
-    for turn in range(1_000):
-        pairs = _candidates(members.join(groups, "id"), turn)
-        if tried is not None:
-            pairs = pairs.join(tried, ["id", "other"], "left_anti")
-        checked = written(pairs.join(texts, "id").join(texts.select(F.col("id").alias("other"), F.col("text").alias("other_text")),
-                                                      "other")
-                          .select("id", "other", similar("text", "other_text").alias("linked")), "pairs")
-        tried = checked.select("id", "other") if tried is None else tried.unionByName(checked.select("id", "other"))
-        new = checked.where("linked").select(F.col("id").alias("a"), F.col("other").alias("b"))
-        if new.isEmpty():
-            break
-        links = new if links is None else links.unionByName(new)
-        found = written(connected_components(links), "groups")
-        groups = (involved.join(found, F.col("id") == F.col("node"), "left")
-                  .select("id", "weight", F.coalesce("component", "id").alias("component")))
-    heads = classes.withColumnRenamed("id", "head")
-    if links is not None:
-        heads = heads.join(found, F.col("head") == F.col("node"), "left").select(
-            "same", F.coalesce("component", "head").alias("head"))
+    links = _linked(_met_in_slices(members.join(involved, "id")), texts)
+    found = written(connected_components(links), "groups")
+    groups = (involved.join(found, F.col("id") == F.col("node"), "left")
+              .select("id", F.coalesce("component", "id").alias("component")))
+    late = _linked(_met_in_rare_shingles(texts, groups), texts)
+    found = written(connected_components(links.unionByName(late)), "groups")
+    heads = (classes.join(found, F.col("id") == F.col("node"), "left")
+             .select("same", F.coalesce("component", "id").alias("head")))
     return (sketches.select("id", "n_shingles", "same").join(heads, "same", "left")
             .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("head", "id").alias("component_id")))
 
