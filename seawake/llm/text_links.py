@@ -39,7 +39,7 @@ from seawake.llm.tables import written
 WORDS, SLICES, PER_SLICE, BAND = 5, 48, 5, 1.5
 LEAST_SHARED, HEADS = 3, 4
 #: Places of the table of shingle counts, which has this size for any number of texts.
-PLACES = 1 << 20
+PLACES = 1 << 17
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
@@ -152,8 +152,8 @@ def shingle_counts(texts: DataFrame) -> np.ndarray:
 
     found = (texts.select("text").mapInArrow(count, "place bigint, n bigint")
              .groupBy("place").agg(F.sum("n").alias("n")).toPandas())
-    counts = np.zeros(PLACES, np.int64)
-    counts[found["place"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    counts = np.zeros(PLACES, np.float32)
+    counts[found["place"].to_numpy(np.int64)] = found["n"].to_numpy(np.float32)
     return counts
 
 
