@@ -174,21 +174,23 @@ def _met_in_rare_shingles(texts: DataFrame, groups: DataFrame) -> DataFrame:
                 [batch.column(0), pa.array(list(map(len, sets)), pa.int64()),
                  pa.array([rarest(s, counts.value).view(np.int64) for s in sets], pa.list_(pa.int64()))], ["id", "size", "rare"])
 
-    held = (texts.select("id", "text").mapInArrow(pick, "id bigint, size bigint, rare array<bigint>")
-            .join(groups, "id").select("id", "size", "component", F.explode("rare").alias("shingle")))
-    held = written(held, "rare")
-    largest = (held.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+    held = written(texts.select("id", "text").mapInArrow(pick, "id bigint, size bigint, rare array<bigint>").join(groups, "id"), "rare")
+    spread = held.select("id", "size", "component", F.posexplode("rare").alias("at", "shingle"))
+    largest = (spread.groupBy("shingle", "component").agg(F.count("*").alias("n"))
                .groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("groups"))
                .where("groups > 1").select("shingle", "largest"))
-    mixed = written(held.join(largest, "shingle"), "mixed")
+    mixed = written(spread.join(largest, "shingle"), "mixed")
     a, b = mixed.where("component <> largest").alias("a"), mixed.alias("b")
+    # From the first shingle in common on, both sets must have enough left to share.
+    met = (a.join(b, F.col("a.shingle") == F.col("b.shingle"))
+           .where("a.component <> b.component AND (b.component = b.largest OR a.id > b.id)")
+           .where("7 * least(a.size - a.at, b.size - b.at) >= 3 * (a.size + b.size)")
+           .select(F.greatest("a.id", "b.id").alias("id"), F.least("a.id", "b.id").alias("other")).distinct())
     # Beyond its rarest shingles a set has less than three quarters of its size to share.
-    return (a.join(b, F.col("a.shingle") == F.col("b.shingle"))
-            .where("a.component <> b.component AND (b.component = b.largest OR a.id > b.id)")
-            .groupBy(F.greatest("a.id", "b.id").alias("id"), F.least("a.id", "b.id").alias("other"))
-            .agg(F.count("*").alias("met"), F.max(F.greatest("a.size", "b.size")).alias("most"),
-                 F.max(F.col("a.size") + F.col("b.size")).alias("both"))
-            .where("7 * (met + ceil(0.75 * most) - 1) >= 3 * both").select("id", "other"))
+    others = held.select(F.col("id").alias("other"), F.col("size").alias("other_size"), F.col("rare").alias("other_rare"))
+    return (met.join(held.drop("component"), "id").join(others, "other")
+            .where("7 * (size(array_intersect(rare, other_rare)) + ceil(0.75 * greatest(size, other_size)) - 1)"
+                   " >= 3 * (size + other_size)").select("id", "other"))
 
 
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
