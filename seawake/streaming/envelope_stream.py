@@ -32,6 +32,8 @@ from seawake.session import use_utc
 from seawake.sources.envelopes import envelope_messages, parse_envelope_files
 from seawake.sources.store import create_tracking_table, path_exists, read_tracking, write_tracking_partitions
 
+#: Ten thousand years. The file source never takes a file that is older than the newest one taken by more than this.
+ANY_AGE = "3650000d"
 ARRIVAL_SCHEMA = StructType().add("batch_file", StringType()).add("messages", ArrayType(ENVELOPE_SCHEMA))
 
 
@@ -61,7 +63,8 @@ def start_envelope_stream(spark: SparkSession, source_dir: str, paths: StreamPat
     """
     use_utc(spark)
     create_tracking_table(spark, paths.table)
-    files = spark.readStream.option("wholetext", True).option("maxFilesPerTrigger", 1).text(source_dir)
+    files = (spark.readStream.option("wholetext", True).option("maxFilesPerTrigger", 1)
+             .option("maxFileAge", ANY_AGE).text(source_dir))
     writer = (parse_envelope_files(files).writeStream.format("parquet").option("path", paths.arrivals)
               .option("checkpointLocation", paths.checkpoint))
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()

@@ -73,3 +73,15 @@ def test_cut_off_file_is_set_aside(spark, workdir):
     report = ingest_envelope_files(spark, source, os.path.join(workdir, "batch_table"))
     assert [r.batch_file for r in report.unreadable.collect()] == ["f2.json"]
     assert read_tracking(spark, os.path.join(workdir, "batch_table")).count() == current_table(spark, paths).count() == 5
+
+
+def test_file_weeks_older_than_the_newest_is_taken(spark, workdir):
+    source = os.path.join(workdir, "arrivals")
+    paths = StreamPaths(os.path.join(workdir, "table"), os.path.join(workdir, "state"), os.path.join(workdir, "checkpoint"))
+    day = 86_400
+    _arrive(source, "f2.json", BATCH_TWO, 1_000 * day)
+    start_envelope_stream(spark, source, paths).awaitTermination()
+    _arrive(source, "f1.json", BATCH_ONE, 960 * day)
+    _arrive(source, "f0.json", [], 0)
+    start_envelope_stream(spark, source, paths).awaitTermination()
+    assert sorted(r.batch_file for r in file_log(spark, paths).collect()) == ["f0.json", "f1.json", "f2.json"]
