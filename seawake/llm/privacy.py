@@ -9,7 +9,8 @@ Other words can reveal an entity without naming it. For a term t that occurs wit
 PMI(t; c) / IC(c), which is 1 when t occurs nowhere but near c and 0 when they are unrelated.
 Both come from counts over the whole corpus. Terms above ``remove_at`` are removed, terms
 above ``generalise_at`` become the general label ``[RELATED]``. Only pairs seen in at least
-``min_contexts`` contexts of their own count, since copies of one passage prove nothing.
+``min_contexts`` contexts count. Copies of a whole text add no context, since they prove nothing;
+the same words around an entity in another text do.
 
 Everything runs as DataFrame expressions. Null texts hold nothing and stay null; every row
 is kept, repeated ones too. Places are code points, the end exclusive.
@@ -85,10 +86,11 @@ def find_places(docs: DataFrame, kinds: list[str], id_col: str = "doc_id", text_
 
 
 def find_entities(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document the places of each kind, as text, and the entities with their contexts."""
+    """Per document the places of each kind, as text, the entities with their contexts, and a hash of the text."""
     cut = _cut(docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text")), PATTERNS)
     near = F.flatten(F.filter(F.array(*(_contexts(k) for k in PATTERNS)), lambda x: x.isNotNull()))
-    return cut.select(id_col, *(F.coalesce(_places(k), F.lit("")).alias(k) for k in PATTERNS), near.alias("near"))
+    return cut.select(id_col, *(F.coalesce(_places(k), F.lit("")).alias(k) for k in PATTERNS), near.alias("near"),
+                      F.xxhash64("text").alias("text_hash"))
 
 
 def _words(text: Column) -> Column:
@@ -102,16 +104,16 @@ def revealing_terms(docs: DataFrame, entities: DataFrame, text_col: str = "text"
     ``small`` bounds the candidate terms that are broadcast to count them in the corpus;
     more of them meet word counts of the whole corpus in a join.
     """
-    seen = entities.select(F.explode("near").alias("x")).select("x.*")
+    seen = entities.select("text_hash", F.explode("near").alias("x")).select("text_hash", "x.*")
     # A word cut by the edge of the reach is no whole word, so the outermost one goes.
     left = F.slice(_words("left"), 2, REACH)
     right = F.slice(F.reverse(_words("right")), 2, REACH)
-    own = F.xxhash64(F.right("left", F.lit(12)), F.left("right", F.lit(12)))
+    own = F.xxhash64("text_hash", "left", "right")
     pairs = (seen.select("entity", own.alias("context"), F.explode(F.array_distinct(F.concat(left, right))).alias("term"))
              .where(F.length("term") > 1)
              .groupBy("entity", "term", "context").agg(F.count("*").alias("n"))
              .groupBy("entity", "term").agg(F.sum("n").alias("near"), F.count("*").alias("contexts"))
-             .where((F.col("contexts") >= min_contexts) & (F.col("contexts") * 2 >= F.col("near"))))
+             .where(F.col("contexts") >= min_contexts))
     pairs = written(pairs, "term-pairs")
     terms = written(pairs.select("term").distinct(), "terms")
     words = docs.select(F.explode(_words(F.col(text_col))).alias("term"))
@@ -172,7 +174,7 @@ def personal_data_report(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """Per document counts of each kind, a digest of their places, and all places with those of terms."""
     entities = written(find_entities(docs, id_col, text_col), "entities")
     terms = written(revealing_terms(docs, entities, text_col), "revealing")
-    places = entities.drop("near")
+    places = entities.drop("near", "text_hash")
     if terms.count():
         held = documents_with_terms(docs, terms, id_col, text_col)
         found = docs.select(id_col, F.col(text_col).alias("text")).join(held, id_col).withColumn(

@@ -91,6 +91,19 @@ def test_term_that_reveals_an_entity_is_removed(spark):
     assert all("term:" in by_id(personal_data_report(table(spark, texts)))[i].spans for i in range(6))
 
 
+def test_term_is_found_among_copies_and_in_equal_frames(spark):
+    """The names and addresses are made up for the test."""
+    draw = random.Random(7)
+    filler = lambda: " ".join(draw.choice(["aa", "bb", "cc", "dd", "ee", "ff"]) for _ in range(40))
+    copied = [f"{filler()} zorblax jo@x.example.com {filler()}" for _ in range(6)]
+    framed = [f"{filler()} quimby Email: al@y.example.com Phone: none {filler()}" for _ in range(6)]
+    once = f"{filler()} vexly bo@z.example.com {filler()}"
+    texts = copied + copied[:1] * 40 + framed + [once] * 5 + [filler() for _ in range(30)]
+    clean = [r.text for r in sanitise(table(spark, texts)).collect()]
+    assert len(clean) == len(texts) and not any("zorblax" in t or "quimby" in t for t in clean)
+    assert sum("vexly" in t for t in clean) == 5
+
+
 def test_benchmark_windows(spark):
     items = spark.createDataFrame([(1, "One two, three four five six seven eight nine ten eleven"), (2, "tiny ITEM"), (3, None),
                                    (4, " ... "), (2, "tiny item")], "item_id long, text string")
