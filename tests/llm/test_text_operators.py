@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from seawake.llm.contamination import contamination_report
 from seawake.llm.edit_counts import CountTree, count_after_edits
 from seawake.llm.importance import resample
+from seawake.llm import language
 from seawake.llm.language import identify
 from seawake.llm.packing import CAPACITY, assign_sequences, pack_documents
 from seawake.llm.privacy import personal_data_report, sanitise
@@ -191,3 +192,17 @@ def test_languages_on_held_out_texts(spark):
     odd = by_id(identify(table(spark, [None, "", "123 !?", "badoki"]), known, known))
     assert [odd[i].lang_pred for i in range(4)] == ["und", "und", "und", "xx"] and odd[0].score == 0
     assert identify(new, table(spark, []), known).where("lang_pred = 'und'").count() == new.count()
+
+
+def test_small_language_stays_among_many_sequences(spark):
+    draw = random.Random(8)
+    say = lambda letters: " ".join("".join(draw.choice(letters) for _ in range(5)) for _ in range(30))
+    rows = [("large", say("abcdefgh")) for _ in range(80)] + [("small", say("стуфхц")) for _ in range(2)]
+    docs = spark.createDataFrame([(i, t, lang, -1) for i, (lang, t) in enumerate(rows)], SCHEMA)
+    stored, held = language.learn_languages(docs, most_grams=500), language.learn_languages(docs)
+    assert stored.languages == held.languages == ["large", "small"]
+    asked = table(spark, [*ODD, say("abcdefgh"), say("стуфхц"), say("abстуxyz")])
+    got, wanted = (by_id(language.measure(asked, models, "text")) for models in (stored, held))
+    assert len(got) == len(ODD) + 3
+    for i, row in wanted.items():
+        assert got[i]["__h"] == (row["__h"] and pytest.approx(row["__h"], rel=1e-5))
