@@ -97,8 +97,8 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
                  tile_rows: int = 4096, sample_rows: int = 10_000) -> DataFrame:
     """One row per vector: its id, ``n_links`` and ``component_id``, the smallest id reachable.
 
-    The principal axes and the tiles' edges come from a sample of at least ``sample_rows``
-    vectors and 64 for each tile. The sample affects speed only, never the links.
+    The principal axes come from a sample of at most ``sample_rows`` vectors, and the tiles'
+    edges are approximate quantiles over all. Both affect speed only, never the links.
     """
     bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
     double = F.transform(vector_col, lambda x: x.cast("double"))
@@ -126,16 +126,23 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
 
 def _tile_links(classes: DataFrame, count: int, size: int, least: float, tile_rows: int, sample_rows: int) -> DataFrame:
     tiles = -(-count // tile_rows)
-    wanted = max(sample_rows, 64 * tiles)
-    sample = np.array([r[0] for r in classes.select("vector").orderBy(F.xxhash64("head")).limit(wanted).collect()])
-    axes = principal_axes(sample[:sample_rows])
-    leading = np.sort(sample @ axes[:, 0] / np.linalg.norm(sample, axis=1))
-    edges = leading[np.arange(1, tiles) * len(leading) // tiles]
+    sample = np.array([r[0] for r in classes.select("vector").orderBy(F.xxhash64("head")).limit(sample_rows).collect()])
+    axes = principal_axes(sample)
+
+    def leading(vectors: pa.Array) -> np.ndarray:
+        x = vectors.flatten().to_numpy().reshape(-1, size)
+        return x @ axes[:, 0] / np.sqrt((x * x).sum(1))
+
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(leading(batch.column(0)))], ["first"])
+
+    edges = np.array(classes.select("vector").mapInArrow(lead, "first double").approxQuantile(
+        "first", [i / tiles for i in range(1, tiles)], 1 / (16 * tiles)) if tiles > 1 else [])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = batch.column(2).flatten().to_numpy().reshape(-1, size)
-            first = x @ axes[:, 0] / np.sqrt((x * x).sum(1))
+            first = leading(batch.column(2))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.searchsorted(edges, first, side="right")),
                                               pa.array(first)], ["head", "copies", "vector", "tile", "first"])
 

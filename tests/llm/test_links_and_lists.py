@@ -29,6 +29,23 @@ def test_vectors_match_all_pairs(spark):
     assert near_duplicate_vectors(vectors.limit(0)).count() == 0
 
 
+def test_sample_of_vectors_is_bounded(spark, monkeypatch):
+    draw = np.random.default_rng(1)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(draw.normal(size=(400, 4)))], "vec_id long, embedding array<double>")
+    kind, sizes = type(vectors), []
+    collect = kind.collect
+
+    def counted(df):
+        rows = collect(df)
+        sizes.append(len(rows) if "vector" in df.columns else 0)
+        return rows
+
+    monkeypatch.setattr(kind, "collect", counted)
+    tiled = link_vectors(vectors, tile_rows=40, sample_rows=50)
+    assert max(sizes) == 50
+    assert sorted(collect(tiled)) == sorted(collect(link_vectors(vectors)))
+
+
 def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(10, 60)] + [(100, 101), (101, 100), (7, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
