@@ -12,12 +12,15 @@ Items without an id still mark words but are not listed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seawake.llm.tables import written
+
 #: Byte table that lower-cases A-Z and turns ASCII other than letters and digits into blanks.
 PLAIN = bytes((b + 32 if 65 <= b <= 90 else b) if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
@@ -45,22 +48,25 @@ def _automaton(items: list[tuple[str | None, str]], width: int):
     return automaton
 
 
-def _scan(text: str | None, automaton) -> tuple[int, list[int], list[str], list[dict]]:
-    """Words, indexes of hit words, items found, and places of hit runs as code points."""
+def _scan(text: str | None, automaton, known: list[int], named: list[str]) -> tuple[int, list[int], list[str], list[dict]]:
+    """Words, indexes of hit words, items found, and places of hit runs as code points.
+
+    ``known`` and ``named`` are the hit words and items of earlier scans, which count too.
+    """
     plain = (text or "").encode().translate(PLAIN)
     words = plain.split()
-    if not words or not len(automaton):
+    if not words or not len(automaton) and not known:
         return len(words), [], [], []
     line = (b" " + b" ".join(words) + b" ").decode("latin-1")
-    found = list(automaton.iter(line))
-    if not found:
+    found = list(automaton.iter(line)) if len(automaton) else []
+    if not found and not known:
         return len(words), [], [], []
     blanks = np.flatnonzero(np.frombuffer(line.encode("latin-1"), np.uint8) == 32)
     last = np.searchsorted(blanks, [end for end, _ in found])
     edges = np.zeros(len(words) + 1, np.int64)
-    np.add.at(edges, last - [n for _, (n, _) in found], 1)
+    np.add.at(edges, last - np.array([n for _, (n, _) in found], np.int64), 1)
     np.add.at(edges, last, -1)
-    hit = np.flatnonzero(np.cumsum(edges[:-1]) > 0)
+    hit = np.union1d(np.flatnonzero(np.cumsum(edges[:-1]) > 0), np.array(known, np.int64))
     # Bytes to words, and bytes to code points: UTF-8 continuation bytes start none.
     raw = np.frombuffer(text.encode(), np.uint8)
     inside = np.concatenate([[False], np.frombuffer(plain, np.uint8) != 32, [False]])
@@ -68,14 +74,18 @@ def _scan(text: str | None, automaton) -> tuple[int, list[int], list[str], list[
     points = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])
     runs = np.split(hit, np.flatnonzero(np.diff(hit) > 1) + 1)
     spans = [{"start": int(points[starts[r[0]]]), "end": int(points[ends[r[-1]]])} for r in runs]
-    return len(words), hit.tolist(), sorted(set().union(*(ids for _, (_, ids) in found))), spans
+    return len(words), hit.tolist(), sorted(set(named).union(*(ids for _, (_, ids) in found))), spans
 
 
 def scan_for_items(docs: DataFrame, items: list[tuple[str | None, str]], id_col: str = "doc_id",
-                   text_col: str = "text", width: int = 10) -> DataFrame:
-    """One row per document: its id, ``n_words``, ``hit_words``, ``items`` and ``spans``."""
+                   text_col: str = "text", width: int = 10, again: bool = False, keep_text: bool = False) -> DataFrame:
+    """One row per document: its id, ``n_words``, ``hit_words``, ``items`` and ``spans``.
+
+    With ``again``, documents come from an earlier scan that kept their text, and its hits count too.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(items)
-    slim = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("__text"))
+    earlier = ["hit_words", "items"] if again else []
+    slim = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("__text"), *earlier)
     kind = slim.schema[0].dataType.simpleString()
     names = ["n_words", "hit_words", "items", "spans"]
     types = [pa.int64(), pa.list_(pa.int32()), pa.list_(pa.string()),
@@ -84,11 +94,13 @@ def scan_for_items(docs: DataFrame, items: list[tuple[str | None, str]], id_col:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = _automaton(shared.value, width)
         for batch in batches:
-            rows = [_scan(text.as_py(), automaton) for text in batch.column(1)]
+            before = zip(*(batch.column(i).to_pylist() for i in (2, 3))) if again else repeat(([], []))
+            rows = [_scan(text.as_py(), automaton, *held) for text, held in zip(batch.column(1), before)]
             columns = [pa.array([r[i] for r in rows], types[i]) for i in range(4)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], [id_col, *names])
+            text = {"__text": batch.column(1)} if keep_text else {}
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns, *text.values()], [id_col, *names, *text])
 
-    return slim.mapInArrow(scan, f"`{id_col}` {kind}, {RESULT}")
+    return slim.mapInArrow(scan, f"`{id_col}` {kind}, {RESULT}" + (", __text string" if keep_text else ""))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -97,22 +109,20 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     """Scan every document for every benchmark item.
 
     An automaton holds about ``automaton_chars`` characters of items. A larger benchmark is
-    split by hash into several automata, each with its own pass, whose hits are united.
+    split by hash into several automata. Each has its own pass, which adds to the hits of the
+    passes before it, so every document keeps its own row.
     """
     items = (benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("words"))
              .where(F.length("words") > 0))
     size = items.agg(F.sum(F.length("words"))).first()[0] or 0
     parts = 1 + size // automaton_chars
-    scans = [scan_for_items(docs, [tuple(r) for r in items.where(F.pmod(F.hash("item", "words"), F.lit(parts)) == part)
-                                   .collect()], id_col, text_col, width) for part in range(parts)]
-    if parts == 1:
-        return scans[0]
-    united = scans[0]
-    for scan in scans[1:]:
-        united = united.unionByName(scan)
-    gathered = [F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
-                for c in ("hit_words", "items", "spans")]
-    return united.groupBy(id_col).agg(F.max("n_words").alias("n_words"), *gathered)
+    for part in range(parts):
+        own = items.where(F.pmod(F.hash("item", "words"), F.lit(parts)) == part).collect()
+        more = part < parts - 1
+        docs = scan_for_items(docs, [tuple(r) for r in own], id_col, "__text" if part else text_col, width, part > 0, more)
+        if more:
+            docs = written(docs, "item-hits")
+    return docs
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

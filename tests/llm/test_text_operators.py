@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from seawake.llm.contamination import contamination_report
+from seawake.llm.contamination import contamination_report, find_contamination
 from seawake.llm.edit_counts import CountTree, count_after_edits
 from seawake.llm.importance import resample
 from seawake.llm import language
@@ -116,6 +116,14 @@ def test_benchmark_windows(spark):
     assert sum(r.contaminated for r in got.values()) == 1 and got[0].n_words == 0
 
 
+def test_large_benchmark_keeps_every_row(spark):
+    items = spark.createDataFrame([(i, f"item{i} word{i}") for i in range(8)], "item_id long, text string")
+    line = " ".join(f"item{i} word{i}" for i in range(8))
+    docs = spark.createDataFrame([(1, line), (1, "é item3 word3"), (None, line), (None, "none"), (2, None)], "doc_id long, text string")
+    split, whole = (sorted(map(str, find_contamination(docs, items, automaton_chars=n).collect())) for n in (40, 10_000))
+    assert len(whole) == 5 and split == whole
+
+
 def test_token_files_round_trip(spark, workdir):
     docs = table(spark, ODD).repartition(3)
     write_token_files(docs, workdir + "/tokens", tokenizer_path())
