@@ -13,8 +13,11 @@ from seawake.llm.edit_counts import counts_after_masking
 from seawake.llm.importance import quality_sample
 from seawake.llm.language import languages_by_fold
 from seawake.llm.packing import pack_documents
+from seawake.llm.pair_merges import encoding_digests
 from seawake.llm.privacy import personal_data_report
+from seawake.llm.source_divergence import audit_sources
 from seawake.llm.tables import load
+from seawake.llm.target_sampling import draw_towards
 from seawake.llm.text_links import near_duplicate_texts
 from seawake.llm.token_files import store_and_index
 from seawake.llm.vector_links import near_duplicate_vectors
@@ -63,3 +66,18 @@ def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings that point the same way."""
     return near_duplicate_vectors(load(spark, tables_dir, "embeddings"))
+
+
+def compare_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each apart."""
+    return audit_sources(load(spark, tables_dir, "documents"))
+
+
+def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    return encoding_digests(load(spark, tables_dir, "documents"))
+
+
+def sample_towards_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark's wording, and the tenth of them drawn by it."""
+    return draw_towards(load(spark, tables_dir, "documents"), load(spark, tables_dir, "benchmark"))
