@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -40,3 +41,19 @@ def truncated_cell(degrees: Column, cell: int = 2) -> Column:
 def floor_cell(degrees: Column, cell: float) -> Column:
     """Lower edge of a heatmap cell: floor(degrees / cell) * cell."""
     return (F.floor(degrees / F.lit(cell)) * F.lit(cell)).cast("double")
+
+
+EARTH_RADIUS_KM = 6371.0088
+
+
+def great_circle_km(lat: Column, lon: Column, other_lat: Column, other_lon: Column) -> Column:
+    """Distance between two places on a sphere; equal places are 0 apart."""
+    half = lambda a, b: F.pow(F.sin(F.radians(b - a) / 2), 2)
+    chord = half(lat, other_lat) + F.cos(F.radians(lat)) * F.cos(F.radians(other_lat)) * half(lon, other_lon)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+
+
+def longitude_reach(lat: Column, km: float) -> Column:
+    """Degrees of longitude by which a place within ``km`` can differ; all around where a pole is in reach."""
+    share = math.sin(km / EARTH_RADIUS_KM) / F.cos(F.radians(lat))
+    return F.when(share < 1, F.degrees(F.asin(share))).otherwise(180.0)
