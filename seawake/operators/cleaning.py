@@ -134,7 +134,9 @@ def filter_bbox(df: DataFrame, box: Box = DEFAULT_BOX) -> DataFrame:
 
 def report_groups(tagged: DataFrame, batch_cols: Sequence[str] = (),
                   carry: Sequence[str] = ()) -> DataFrame:
-    """Normalised reports grouped by batch and all nine report fields (nulls equal).
+    """Normalised reports grouped by batch and all report fields (nulls equal).
+
+    A type code that is the same for all of a vessel's reports may be absent and attached later.
 
     One row per distinct report with ``drop_reason`` (a function of the nine
     fields), ``copies``, its first ``seq`` (and ``carry`` columns) and ``_passes``.
@@ -143,12 +145,13 @@ def report_groups(tagged: DataFrame, batch_cols: Sequence[str] = (),
     read this one aggregate, so the time parse runs once per row.
     """
     first = F.min(F.struct("seq", *carry)) if carry else F.min("seq")
-    groups = (tagged.groupBy(*batch_cols, *REPORT_FIELDS, "drop_reason")
+    fields = [c for c in REPORT_FIELDS if c in tagged.columns]
+    groups = (tagged.groupBy(*batch_cols, *fields, "drop_reason")
               .agg(F.count(F.lit(1)).alias("copies"), first.alias("_first"),
                    F.min(F.col("drop_reason").isNull()).alias("_passes")))
     if carry:
-        return groups.select(*batch_cols, *REPORT_FIELDS, "drop_reason", "copies", "_passes", "_first.*")
-    return groups.select(*batch_cols, *REPORT_FIELDS, "drop_reason", "copies", "_passes",
+        return groups.select(*batch_cols, *fields, "drop_reason", "copies", "_passes", "_first.*")
+    return groups.select(*batch_cols, *fields, "drop_reason", "copies", "_passes",
                          F.col("_first").alias("seq"))
 
 

@@ -57,7 +57,10 @@ def _finish(df: DataFrame, batch_cols: Sequence[str]) -> DataFrame:
 
 
 def _clean_reports(message_counts: DataFrame, positions: DataFrame, batch_cols: tuple[str, ...],
-                   day_first: bool, box: Box, carry: Sequence[str], persist: bool = False) -> CleanedBatch:
+                   day_first: bool, box: Box, carry: Sequence[str], persist: bool = False,
+                   registry: DataFrame | None = None) -> CleanedBatch:
+    """Clean flat reports. Type codes of a ``registry`` join the few rows that are left, not the raw reports."""
+    typed = lambda rows: rows if registry is None else attach_ship_type(rows, registry, batch_cols)
     tagged = normalize_timestamps(positions, day_first).withColumn("drop_reason", drop_reason(box))
     ranked = rank_report_groups(report_groups(tagged, batch_cols, carry), batch_cols)
     persisted = []
@@ -65,8 +68,8 @@ def _clean_reports(message_counts: DataFrame, positions: DataFrame, batch_cols:
         # Kept rows and the funnel both read the ranked groups; keep them once.
         ranked = ranked.persist(StorageLevel.MEMORY_AND_DISK)
         persisted.append(ranked)
-    exact = exact_reports(ranked)
-    kept = first_arrivals(ranked).withColumn("ship_category", ship_category(F.col("type_code")))
+    exact = typed(exact_reports(ranked))
+    kept = typed(first_arrivals(ranked)).withColumn("ship_category", ship_category(F.col("type_code")))
 
     passes, reason = F.col("_passes"), F.col("drop_reason")
     first = passes & (F.col("arrival") == 1)
@@ -106,11 +109,11 @@ def clean_envelopes(messages: DataFrame, day_first: bool = False, box: Box = DEF
     messages, batch_cols = _batch_cols(messages, batch_cols)
     keep = ["seq", *batch_cols, *carry]
     registry = type_registry(extract_static_types(messages, keep), batch_cols)
-    positions = attach_ship_type(extract_positions(messages, keep), registry, batch_cols)
+    positions = extract_positions(messages, keep)
     message_counts = messages.groupBy(*batch_cols).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("MessageType") == POSITION_REPORT).alias("position_reports"))
-    return _clean_reports(message_counts, positions, batch_cols, day_first, box, carry, persist)
+    return _clean_reports(message_counts, positions, batch_cols, day_first, box, carry, persist, registry)
 
 
 def clean_flat_reports(lines: DataFrame, day_first: bool = False, box: Box = DEFAULT_BOX,
