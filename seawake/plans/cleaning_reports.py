@@ -14,9 +14,11 @@ from seawake.functions import ship_category
 from seawake.operators import cleaning as C
 from seawake.operators.areas import area_box
 from seawake.operators.ids import assign_ids
-from seawake.operators.upsert import required_null_counts, upsert
+from seawake.operators.upsert import RequiredFieldError, upsert
 from seawake.plans.clean import FUNNEL_COUNTS, CleanedBatch, clean_envelopes, kept_reports
 from seawake.schemas import DATA_COLUMNS
+from seawake.session import scratch_path
+from seawake.sources.store import write_tracking_partitions
 from seawake.sources.tables import read_table
 
 
@@ -202,9 +204,18 @@ def vessel_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def enforce_required_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Nulls per required column in the cleaned batch, as checked before writing."""
-    return required_null_counts(kept_reports(_clean_all(spark, tables_dir)))
+def enforce_required_fields(spark: SparkSession, tables_dir: str, on_null: str = "fail",
+                            table_path: str | None = None) -> DataFrame:
+    """Write the cleaned batch to a table and count the nulls of its required columns.
+
+    With ``on_null`` "fail" a null keeps the batch from being written; "drop" leaves such rows out.
+    """
+    batch = assign_ids(kept_reports(_clean_all(spark, tables_dir)), 1)
+    try:
+        nulls = write_tracking_partitions(spark, batch, table_path or scratch_path(spark, "tracking"), on_null)
+    except RequiredFieldError as refused:
+        nulls = refused.nulls
+    return spark.createDataFrame(list(nulls.items()), "column_name string, nulls bigint")
 
 
 def _batch_for_store(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,6 +31,12 @@ ENVELOPE_SCHEMA = T.StructType([
     T.StructField("Message", MESSAGE_SCHEMA),
 ])
 
+# A parsed envelope file; null messages mark an unreadable one.
+PARSED_FILE_SCHEMA = T.StructType([
+    T.StructField("batch_file", T.StringType()),
+    T.StructField("messages", T.ArrayType(ENVELOPE_SCHEMA)),
+])
+
 # The nine-column flat export layout.
 FLAT_REPORT_SCHEMA = T.StructType([
     T.StructField("mmsi", T.LongType()),
