@@ -1,45 +1,55 @@
 """Streaming ingest of envelope files into the stored position table.
 
-Files arrive in a folder, and each micro-batch takes one of them. Spark's file sink appends
-it to the arrivals, which hold one row per file, parsed once. The sink's own log commits a
-micro-batch as a whole and only once, so a stop at any point neither loses nor repeats a file.
-
-The current table is the base table with the arrivals applied in file-name order by the same
-plan as the batch ingest. Arrival order, late files and restarts therefore cannot change it,
-and each micro-batch costs the same however large the table is. The latest positions, traffic
-counts, funnel totals and file log are views of that plan, current after each micro-batch.
-
-Reading costs grow with the arrivals. ``fold_arrivals`` writes the current table to a new
-folder, from which a new stream can start.
+Files arrive in a folder, and each micro-batch takes one of them. It is cleaned there and then,
+and its kept rows and its line of the file log are written in one go to a folder named by the
+micro-batch. A micro-batch that runs again after a stop writes the same folder again, so no file
+is lost or counted twice.
+
+The current table is the base table with the kept rows merged in on reading, in file-name
+order, by the same rules as the batch ingest. So arrival order, late files and restarts cannot
+change it, and a micro-batch costs the same however large the table is. The latest positions,
+traffic counts and funnel totals come from the same rows and are current after each micro-batch.
+
+Reading costs grow with the rows that arrived. ``fold_arrivals`` writes the current table to a
+new folder, from which a new stream can start.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType, StringType, StructType
 
 from seawake.operators.fleet import latest_positions
-from seawake.operators.stats import traffic_trend
-from seawake.plans.clean import FUNNEL_COUNTS
-from seawake.plans.ingest import IngestPlan, plan_message_batches
-from seawake.schemas import DATA_COLUMNS, ENVELOPE_SCHEMA, TRACKING_COLUMNS
+from seawake.operators.stats import rows_in_areas, traffic_trend
+from seawake.plans.clean import FUNNEL_COUNTS, clean_envelopes, kept_reports
+from seawake.plans.ingest import plan_batches, table_scalars
+from seawake.schemas import DATA_COLUMNS, TRACKING_COLUMNS, TRACKING_SCHEMA
 from seawake.session import use_utc
 from seawake.sources.envelopes import envelope_messages, parse_envelope_files
 from seawake.sources.store import create_tracking_table, path_exists, read_tracking, write_tracking_partitions
 
 #: Ten thousand years. The file source never takes a file that is older than the newest one taken by more than this.
 ANY_AGE = "3650000d"
-ARRIVAL_SCHEMA = StructType().add("batch_file", StringType()).add("messages", ArrayType(ENVELOPE_SCHEMA))
+LOG_COLUMNS = [*FUNNEL_COUNTS, "id_less_rows"]
+KEPT_SCHEMA = T.StructType([T.StructField("batch_file", T.StringType()), T.StructField("seq", T.LongType()),
+                            *[TRACKING_SCHEMA[c] for c in DATA_COLUMNS]])
+LOG_SCHEMA = T.StructType([T.StructField("batch_file", T.StringType()), T.StructField("unreadable", T.BooleanType()),
+                           T.StructField("rejected", T.BooleanType()), *[T.StructField(c, T.LongType()) for c in LOG_COLUMNS]])
+ALERT_SCHEMA = T.StructType([
+    T.StructField("mmsi", T.LongType()), T.StructField("area_id", T.IntegerType()), T.StructField("area_name", T.StringType()),
+    T.StructField("batch_file", T.StringType()), T.StructField("position", T.LongType()), T.StructField("timestamp", T.StringType()),
+    T.StructField("latitude", T.DoubleType()), T.StructField("longitude", T.DoubleType())])
 
 
 @dataclass(frozen=True)
 class StreamPaths:
-    """Where a stream finds its base table and keeps its arrivals and its checkpoint.
+    """Where a stream finds its base table and keeps its results and its checkpoint.
 
     ``day_first`` reads dates such as 03/07/2026 as the 3rd of July.
     """
@@ -49,9 +59,26 @@ class StreamPaths:
     checkpoint: str
     day_first: bool = False
 
-    @property
-    def arrivals(self) -> str:
-        return os.path.join(self.state, "arrivals")
+
+def _start(spark: SparkSession, source_dir: str, checkpoint: str, apply: Callable[[DataFrame, int], None],
+           available_now: bool) -> StreamingQuery:
+    """Run ``apply`` on each parsed file, one per micro-batch. A missing checkpoint starts with the oldest file."""
+    use_utc(spark)
+    files = (spark.readStream.option("maxFilesPerTrigger", 1).option("maxFileAge", ANY_AGE).text(source_dir, wholetext=True))
+    writer = parse_envelope_files(files).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
+
+
+def clean_file(files: DataFrame, day_first: bool) -> tuple[DataFrame, DataFrame]:
+    """The kept rows of a parsed file and its line of the file log.
+
+    A JSON array is read by one task. Staying in that task spares the small file every shuffle.
+    """
+    files = files.coalesce(1)
+    cleaned = clean_envelopes(envelope_messages(files).withColumnRenamed("position", "seq"), day_first, batch_cols=["batch_file"])
+    log = (files.select("batch_file", F.col("messages").isNull().alias("unreadable")).join(cleaned.funnel, "batch_file", "left")
+           .fillna(0).fillna(False, subset=["rejected"]))
+    return kept_reports(cleaned), log.select(*LOG_SCHEMA.names)
 
 
 def start_envelope_stream(spark: SparkSession, source_dir: str, paths: StreamPaths,
@@ -61,50 +88,57 @@ def start_envelope_stream(spark: SparkSession, source_dir: str, paths: StreamPat
     With ``available_now`` the query takes every file present, one per micro-batch, and
     stops; otherwise it keeps listing the folder for new files.
     """
-    use_utc(spark)
+    def apply(files: DataFrame, batch: int) -> None:
+        files = files.persist()
+        kept, log = clean_file(files, paths.day_first)
+        both = (kept.withColumn("part", F.lit("kept"))
+                .unionByName(log.withColumn("part", F.lit("log")), allowMissingColumns=True))
+        both.coalesce(1).write.mode("overwrite").partitionBy("part").parquet(_batch_folder(paths, "files", batch))
+        files.unpersist()
+
     create_tracking_table(spark, paths.table)
-    files = (spark.readStream.option("wholetext", True).option("maxFilesPerTrigger", 1)
-             .option("maxFileAge", ANY_AGE).text(source_dir))
-    writer = (parse_envelope_files(files).writeStream.format("parquet").option("path", paths.arrivals)
-              .option("checkpointLocation", paths.checkpoint))
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
+    return _start(spark, source_dir, paths.checkpoint, apply, available_now)
+
+
+def _batch_folder(paths: StreamPaths, kind: str, batch: int) -> str:
+    return os.path.join(paths.state, kind, f"batch={batch}")
 
 
-def arrived_files(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The files taken so far, with their messages; null messages mark an unreadable file."""
-    if not path_exists(spark, paths.arrivals):
-        return spark.createDataFrame([], ARRIVAL_SCHEMA)
-    return spark.read.schema(ARRIVAL_SCHEMA).parquet(paths.arrivals)
+def _read(spark: SparkSession, paths: StreamPaths, kind: str, schema: T.StructType, where: str = "true") -> DataFrame:
+    folder = os.path.join(paths.state, kind)
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    whole = T.StructType([*schema, T.StructField("batch", T.LongType()), T.StructField("part", T.StringType())])
+    return spark.read.schema(whole).parquet(folder).where(where).select(*schema.names)
 
 
-def _plan(spark: SparkSession, paths: StreamPaths) -> IngestPlan:
-    messages = envelope_messages(arrived_files(spark, paths)).withColumnRenamed("position", "seq")
-    return plan_message_batches(read_tracking(spark, paths.table).select(*TRACKING_COLUMNS), messages, "batch_file",
-                                paths.day_first)
+def kept_rows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The kept rows of every file so far, rejected ones included."""
+    return _read(spark, paths, "files", KEPT_SCHEMA, "part = 'kept'")
+
+
+def file_log(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Every file with its own funnel, whether it was rejected, and whether it was unreadable."""
+    return _read(spark, paths, "files", LOG_SCHEMA, "part = 'log'")
 
 
 def current_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The stored table after all arrivals."""
-    return _plan(spark, paths).table.select(*TRACKING_COLUMNS)
+    """The stored table with the rows of all accepted files."""
+    base = read_tracking(spark, paths.table).select(*TRACKING_COLUMNS)
+    newest, rows = table_scalars(base)
+    return plan_batches(base, kept_rows(spark, paths), file_log(spark, paths), "batch_file", newest + 1, rows).table
 
 
 def latest_state(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Each vessel's latest rows after all arrivals."""
+    """Each vessel's latest rows."""
     return latest_positions(current_table(spark, paths)).select(*DATA_COLUMNS)
 
 
 def trend_state(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Reports per ten-minute bucket after all arrivals."""
+    """Reports per ten-minute bucket."""
     return traffic_trend(current_table(spark, paths))
 
 
-def file_log(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Every file with its own funnel, whether it was rejected, and whether it was unreadable."""
-    files = arrived_files(spark, paths).select("batch_file", F.col("messages").isNull().alias("unreadable"))
-    funnel = _plan(spark, paths).funnel.select("batch_file", *FUNNEL_COUNTS, "rejected", "id_less_rows")
-    return files.join(funnel, "batch_file", "left").fillna(0).fillna(False, subset=["rejected"])
-
-
 def funnel_state(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Running totals of the cleaning funnel over all files, in one row."""
     total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
@@ -115,3 +149,34 @@ def funnel_state(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 def fold_arrivals(spark: SparkSession, paths: StreamPaths, table_path: str) -> None:
     """Write the current table to a new folder, the base for a new stream."""
     write_tracking_partitions(spark, current_table(spark, paths), table_path)
+
+
+def raised_alerts(spark: SparkSession, paths: StreamPaths, before: int | None = None) -> DataFrame:
+    """All alerts so far, or those of the micro-batches ``before`` one."""
+    return _read(spark, paths, "alerts", ALERT_SCHEMA, "true" if before is None else f"batch < {before}")
+
+
+def start_alert_stream(spark: SparkSession, source_dir: str, watchlist: DataFrame, areas: DataFrame, paths: StreamPaths,
+                       available_now: bool = True) -> StreamingQuery:
+    """Raise an alert when a vessel on the watch list first reports inside a sea area.
+
+    A vessel has one alert for each area, raised by the first kept row there, of ``position`` in
+    an accepted file. A micro-batch publishes its new alerts in a folder of its own and leaves out those
+    of earlier ones, so a restart neither repeats nor loses any.
+    """
+    watched = watchlist.select("mmsi").dropna().distinct()
+
+    def apply(files: DataFrame, batch: int) -> None:
+        files = files.persist()
+        kept, log = clean_file(files, paths.day_first)
+        rows = kept.join(log.where("NOT rejected").select("batch_file"), "batch_file", "left_semi").join(watched, "mmsi", "left_semi")
+        first = F.min(F.struct("batch_file", F.col("seq").alias("position"), "timestamp", "latitude", "longitude")).alias("row")
+        alerts = (rows_in_areas(rows, areas).groupBy("mmsi", "area_id", "area_name").agg(first)
+                  .join(raised_alerts(spark, paths, batch), ["mmsi", "area_id"], "left_anti")
+                  .select("mmsi", "area_id", "area_name", "row.*")).persist()
+        if not alerts.isEmpty():
+            alerts.coalesce(1).write.mode("overwrite").parquet(_batch_folder(paths, "alerts", batch))
+        alerts.unpersist()
+        files.unpersist()
+
+    return _start(spark, source_dir, paths.checkpoint, apply, available_now)
