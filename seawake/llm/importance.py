@@ -29,6 +29,7 @@ from seawake.llm.tables import written
 BUCKETS = 1 << 18
 #: Standard errors by which counts of single words and of pairs must differ from all texts'.
 NOTABLE = np.repeat([2.0, 4.0], BUCKETS)
+#: Default bound of what one n-gram adds to a log weight.
 MOST_GAIN = 0.05
 #: ASCII in lower case, with the marks that end a clause as blanks.
 FOLD = bytes(32 if b in b".,;:" else b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -71,26 +72,26 @@ def bucket_counts(docs: DataFrame, text_col: str, good_col: str) -> DataFrame:
             .groupBy("bucket").agg(F.sum("everywhere").alias("everywhere"), F.sum("good").alias("good")))
 
 
-def log_ratios(counts: pd.DataFrame) -> np.ndarray:
-    """Each bucket's log ratio of the good model to the model of all texts."""
+def log_ratios(counts: pd.DataFrame, most_gain: float = MOST_GAIN) -> np.ndarray:
+    """Each bucket's log ratio of the good model to the model of all texts, at most ``most_gain``."""
     sums = np.zeros((2, 2 * BUCKETS + 1))
     sums[:, counts["bucket"].to_numpy(np.int64)] = counts[["everywhere", "good"]].to_numpy().T
     (everywhere, documents), (good, labelled) = ((row[:-1], row[-1]) for row in sums)
     if not labelled:
         return np.zeros(2 * BUCKETS, np.float32)
     expected = everywhere * labelled / documents
-    ratio = np.minimum(np.log((good + 0.5) / (expected + 0.5)), MOST_GAIN)
+    ratio = np.minimum(np.log((good + 0.5) / (expected + 0.5)), most_gain)
     return np.where(np.abs(good - expected) < NOTABLE * np.sqrt(expected + 1), 0, ratio).astype(np.float32)
 
 
 def learn_weights(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  most_labels: int = 100_000) -> np.ndarray:
+                  most_labels: int = 100_000, most_gain: float = MOST_GAIN) -> np.ndarray:
     """Fit both models in one pass. At most ``most_labels`` labels, chosen by hash, define good texts."""
     chosen = (labels.select(id_col, "quality", "toxic").dropna().orderBy(F.xxhash64(id_col), id_col).limit(most_labels)
               .groupBy(id_col).agg((F.min("quality") == 1).alias("fine"), (F.max("toxic") == 0).alias("civil"))
               .select(id_col, (F.col("fine") & F.col("civil")).alias("__good")))
     marked = docs.select(id_col, text_col).join(F.broadcast(chosen), id_col, "left")
-    return log_ratios(bucket_counts(marked, text_col, "__good").toPandas())
+    return log_ratios(bucket_counts(marked, text_col, "__good").toPandas(), most_gain)
 
 
 def log_weight(docs: DataFrame, ratios: np.ndarray, text_col: str = "text") -> Column:
@@ -138,17 +139,21 @@ def draw(docs: DataFrame, weigh: Column, id_col: str, k: int | None, least_log_w
 
 
 def resample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int | None = None,
-             least_log_weight: float = -3.0, seed: int = 17) -> DataFrame:
-    """Draw ``k`` documents; all their columns stay, with ``log_weight`` and ``draw_key`` added.
+             least_log_weight: float = -3.0, seed: int = 17, most_gain: float = MOST_GAIN) -> DataFrame:
+    """Draw ``k`` documents. All their columns stay; ``log_weight`` and ``draw_key`` are added unless they have such columns.
+
+    An infinite ``most_gain`` draws in exact proportion to the ratio of the two models.
 
     By default k is the number of documents whose log weight reaches ``least_log_weight``, so
     the size of the sample follows the quality of the corpus. Weighing the texts once more
     costs less than moving them to their weights.
     """
-    weigh = log_weight(docs, learn_weights(docs, labels, id_col, text_col), text_col)
+    weigh = log_weight(docs, learn_weights(docs, labels, id_col, text_col, most_gain=most_gain), text_col)
     _, least = draw(docs, weigh, id_col, k, least_log_weight, seed)
-    weighed = docs.withColumn("log_weight", weigh)
-    return weighed.withColumn("draw_key", F.col("log_weight") + gumbel(id_col, seed)).where(F.col("draw_key") >= least)
+    drawn = (docs.withColumn("__weight", weigh).withColumn("__key", F.col("__weight") + gumbel(id_col, seed))
+             .where(F.col("__key") >= least))
+    added = {"log_weight": "__weight", "draw_key": "__key"}
+    return drawn.select(*docs.columns, *(F.col(own).alias(name) for name, own in added.items() if name not in docs.columns))
 
 
 def quality_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -157,30 +157,33 @@ def _masked(kind: str) -> Column:
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All columns of the documents, with entities and revealing terms taken out of the text."""
     terms = written(revealing_terms(docs, written(find_entities(docs, id_col, text_col), "entities"), text_col), "revealing")
-    columns, kept = docs.columns, docs.withColumn("text", F.col(text_col)) if text_col != "text" else docs
+    # Packed away, the documents' own columns can have any names.
+    kept = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     for kind, pattern in PATTERNS.items():
         cut = _cut(kept, {kind: pattern})
         kept = (cut.withColumn("text", F.when(F.size(f"{kind}_found") > 0, _masked(kind)).otherwise(F.col("text")))
                 .drop(f"{kind}_found", f"{kind}_parts"))
     if terms.count():
-        kept = kept.join(documents_with_terms(docs, terms, id_col, text_col), id_col, "left")
+        kept = kept.join(documents_with_terms(docs, terms, id_col, text_col).withColumnRenamed(id_col, "id"), "id", "left")
         for column, label in (("removed_terms", ""), ("general_terms", "[RELATED]")):
             kept = kept.withColumn("text", F.when(F.size(column) > 0, F.regexp_replace(
                 "text", _term_pattern(column), F.lit(label))).otherwise(F.col("text")))
-    return kept.withColumn(text_col, F.col("text")).select(*columns) if text_col != "text" else kept.select(*columns)
+    return kept.select(*((F.col("text") if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def personal_data_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document counts of each kind, a digest of their places, and all places with those of terms."""
     entities = written(find_entities(docs, id_col, text_col), "entities")
     terms = written(revealing_terms(docs, entities, text_col), "revealing")
-    places = entities.drop("near", "text_hash")
+    places = entities.drop("near")
     if terms.count():
         held = documents_with_terms(docs, terms, id_col, text_col)
         found = docs.select(id_col, F.col(text_col).alias("text")).join(held, id_col).withColumn(
             "pattern", _term_pattern(F.concat("removed_terms", "general_terms")))
-        found = _cut(found, {"term": F.col("pattern")}).select(id_col, _places("term").alias("term"))
-        places = places.join(found, id_col, "left")
+        found = (_cut(found, {"term": F.col("pattern")}).select(id_col, F.xxhash64("text").alias("text_hash"), _places("term").alias("term"))
+                 .groupBy(id_col, "text_hash").agg(F.first("term").alias("term")))
+        # Rows that repeat an id may differ in text, so the text decides too.
+        places = places.join(found, [id_col, "text_hash"], "left")
     else:
         places = places.withColumn("term", F.lit(""))
     joined = lambda kinds: F.substring(F.concat(*(F.coalesce(k, F.lit("")) for k in kinds)), 2, 2_000_000_000)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seawake.llm.tables import running_start
+from seawake.llm.tables import running_start, written
 from seawake.llm.tokens import encoder, tokenizer_path
 from seawake.session import scratch_path
 
@@ -80,11 +80,11 @@ def token_index(stored: DataFrame, id_col: str = "doc_id") -> DataFrame:
                 [batch.column(0), batch.column(1), pa.array(crcs, pa.int64()), batch.column(3)],
                 [id_col, "n_tokens", "ids_crc32", "file"])
 
-    rows = slim.mapInArrow(digest, f"`{id_col}` {kind}, n_tokens bigint, ids_crc32 bigint, file string")
+    # Sizes, places and the result all read the digests, so the files themselves are read once.
+    rows = written(slim.mapInArrow(digest, f"`{id_col}` {kind}, n_tokens bigint, ids_crc32 bigint, file string"), "digests")
     # File names carry the writing partition's number, and partitions are ranges of ids.
     part = F.regexp_extract("file", r"part-(\d+)", 1).cast("long")
-    totals = stored.select("n_tokens", F.col("_metadata.file_path").alias("file")).groupBy("file").agg(
-        F.sum("n_tokens").alias("tokens")).withColumn("part", part)
+    totals = rows.groupBy("file").agg(F.sum("n_tokens").alias("tokens")).withColumn("part", part)
     starts = running_start(totals, "part", "tokens").select("file", "before")
     ahead = Window.partitionBy("file").orderBy(id_col, "ids_crc32").rowsBetween(Window.unboundedPreceding, -1)
     return (rows.withColumn("ahead", F.coalesce(F.sum("n_tokens").over(ahead), F.lit(0)))
