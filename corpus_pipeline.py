@@ -30,9 +30,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark.
+
+    That is ten words in a row, or short items that make up half of the document. A short item
+    inside a longer text is common wording and no leak.
+    """
     found = find_contamination(docs, load(spark, tables_dir, "benchmark"))
-    return docs.join(found.where(F.size("hit_words") > 0).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    in_a_row = F.expr("exists(transform(hit_words, (word, i) -> get(hit_words, i + 9) = word + 9), full -> full)")
+    half = (F.size("hit_words") > 0) & (2 * F.size("hit_words") >= F.col("n_words"))
+    return docs.join(found.where(in_a_row | half).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
