@@ -4,7 +4,9 @@ A text's set holds its distinct runs of five words. Its parity sketch cuts the r
 values into slices and keeps for each slice the exclusive-or of the hashes that fall there,
 so a slice differs only where the two sets differ. Similar sets of one size band differ in
 few elements, and by the pigeonhole principle most of their slices are equal. Texts that
-share a slice are candidates, and each candidate pair is verified on its whole sets.
+share a slice are candidates. A second sketch keeps one parity bit for each place of a hash
+range. Two such sketches differ in no more bits than their sets differ in elements, so most
+false candidates go before any text is moved. The others are verified on their whole sets.
 
 Groups of copies never become all pairs. Equal sets are one class, and in each slice's bucket
 the members meet a few representatives, drawn by how much they share with all others. That
@@ -14,8 +16,9 @@ What is still apart is then searched exactly. Two linked sets have in common at
 rarest quarter of either's shingles, in any order of shingles that all texts share. Only texts of
 different groups meet there, and the largest group of a shingle never meets itself. Texts that
 hold a common passage, or many edits of their own, have no such shingle in common and cost nothing.
-A text takes part if it shares any slice with another one. At the threshold a quarter of
-``SLICES`` stay equal, so a linked pair shares none in about two of a million cases.
+By default a text takes part if it shares any slice with another one. At the threshold a quarter
+of ``SLICES`` stay equal, so a linked pair shares none in about two of a million cases. With
+``exact`` every text takes part, and no link is lost, for about twice the shuffled data.
 
 Null, empty and wordless texts have empty sets and link with nothing. Texts of fewer than
 five words count as one shingle. Every row is kept.
@@ -86,8 +89,29 @@ def slice_keys(held: np.ndarray, per_slice: int = PER_SLICE, slices: int = SLICE
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
+def parity_bits(held: np.ndarray) -> bytes:
+    """One parity bit for each place of the hashes; two to four places for each of the set's shingles."""
+    places = max(64, 2 << int(len(held)).bit_length())
+    odd = np.bincount((held & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").tobytes()
+
+
+def differing_bits(bits: bytes, others: bytes) -> int:
+    """In how many places two sketches differ: at most as many as their sets differ in elements.
+
+    The longer sketch is folded to the length of the shorter one.
+    """
+    if len(bits) < len(others):
+        bits, others = others, bits
+    whole, size = int.from_bytes(bits, "little"), 8 * len(bits)
+    while size > 8 * len(others):
+        size //= 2
+        whole = (whole >> size) ^ (whole & ((1 << size) - 1))
+    return (whole ^ int.from_bytes(others, "little")).bit_count()
+
+
 def sketch_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Per document ``id``, ``n_shingles``, ``same`` (equal for equal sets) and ``slices``."""
+    """Per document ``id``, ``n_shingles``, ``same`` (equal for equal sets), ``slices`` and ``bits``."""
     slim = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string"))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,9 +123,10 @@ def sketch_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(list(map(len, sets)), pa.int64()),
                  pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-                 pa.array(keys, pa.list_(pa.int64()))], ["id", "n_shingles", "same", "slices"])
+                 pa.array(keys, pa.list_(pa.int64())), pa.array([parity_bits(s) if len(s) else None for s in sets], pa.binary())],
+                ["id", "n_shingles", "same", "slices", "bits"])
 
-    return slim.mapInArrow(sketch, "id bigint, n_shingles bigint, same binary, slices array<bigint>")
+    return slim.mapInArrow(sketch, "id bigint, n_shingles bigint, same binary, slices array<bigint>, bits binary")
 
 
 @lru_cache(maxsize=4)
@@ -120,6 +145,12 @@ def similar(texts: pd.Series, others: pd.Series) -> pd.Series:
     return pd.Series([pair(t, o) for t, o in zip(texts, others)], dtype="bool")
 
 
+@F.pandas_udf(BooleanType())
+def within_reach(bits: pd.Series, others: pd.Series, sizes: pd.Series) -> pd.Series:
+    """Whether two sets could be similar. Similar ones differ in at most a seventh of their ``sizes`` together."""
+    return pd.Series([7 * differing_bits(b, o) <= n for b, o, n in zip(bits, others, sizes)], dtype="bool")
+
+
 def _met_in_slices(members: DataFrame) -> DataFrame:
     """Pairs of a text (``id``) and a representative (``other``) that share enough slices.
 
@@ -174,33 +205,41 @@ def _met_in_rare_shingles(texts: DataFrame, groups: DataFrame) -> DataFrame:
                 [batch.column(0), pa.array(list(map(len, sets)), pa.int64()),
                  pa.array([rarest(s, counts.value).view(np.int64) for s in sets], pa.list_(pa.int64()))], ["id", "size", "rare"])
 
-    held = written(texts.select("id", "text").mapInArrow(pick, "id bigint, size bigint, rare array<bigint>").join(groups, "id"), "rare")
-    spread = held.select("id", "size", "component", F.posexplode("rare").alias("at", "shingle"))
-    largest = (spread.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+    held = written(texts.select("id", "text").mapInArrow(pick, "id bigint, size bigint, rare array<bigint>"), "rare").join(groups, "id")
+    largest = (held.select("component", F.explode("rare").alias("shingle"))
+               .groupBy("shingle", "component").agg(F.count("*").alias("n"))
                .groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("groups"))
                .where("groups > 1").select("shingle", "largest"))
+    spread = (held.select("id", "size", "component", "rare", F.posexplode("rare").alias("at", "shingle"))
+              .withColumn("before", F.expr("get(rare, at - 1)")).drop("rare"))
     mixed = written(spread.join(largest, "shingle"), "mixed")
     a, b = mixed.where("component <> largest").alias("a"), mixed.alias("b")
-    # From the first shingle in common on, both sets must have enough left to share.
-    met = (a.join(b, F.col("a.shingle") == F.col("b.shingle"))
-           .where("a.component <> b.component AND (b.component = b.largest OR a.id > b.id)")
-           .where("7 * least(a.size - a.at, b.size - b.at) >= 3 * (a.size + b.size)")
-           .select(F.greatest("a.id", "b.id").alias("id"), F.least("a.id", "b.id").alias("other")).distinct())
-    # Beyond its rarest shingles a set has less than three quarters of its size to share.
-    others = held.select(F.col("id").alias("other"), F.col("size").alias("other_size"), F.col("rare").alias("other_rare"))
-    return (met.join(held.drop("component"), "id").join(others, "other")
-            .where("7 * (size(array_intersect(rare, other_rare)) + ceil(0.75 * greatest(size, other_size)) - 1)"
-                   " >= 3 * (size + other_size)").select("id", "other"))
-
-
-def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs whose whole sets are similar, as links ``a``-``b``."""
-    others = texts.select(F.col("id").alias("other"), F.col("text").alias("other_text"))
-    return written(pairs.join(texts, "id").join(others, "other").where(similar("text", "other_text"))
+    # A pair meets at its first shingle in common: the ones before it differ, and both sets have enough left to share.
+    return (a.join(b, F.col("a.shingle") == F.col("b.shingle"))
+            .where("a.component <> b.component AND (b.component = b.largest OR a.id > b.id)")
+            .where("7 * least(a.size - a.at, b.size - b.at) >= 3 * (a.size + b.size)")
+            .where("NOT coalesce(a.before = b.before, false)")
+            .select(F.greatest("a.id", "b.id").alias("id"), F.least("a.id", "b.id").alias("other")).distinct())
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs whose whole sets are similar, as links ``a``-``b``.
+
+    Pairs are written before they meet sketches and texts: their size is known then, and few pairs move no texts.
+    """
+    def beside(table: DataFrame) -> DataFrame:
+        return table.select(*(F.col(c).alias("other" if c == "id" else f"other_{c}") for c in table.columns))
+
+    sketches = sets.select("id", "n_shingles", "bits")
+    both = F.col("n_shingles") + F.col("other_n_shingles")
+    near = written(written(pairs, "met").join(sketches, "id").join(beside(sketches), "other")
+                   .where(within_reach("bits", "other_bits", both)).select("id", "other"), "near")
+    others = beside(texts).join(near.select("other"), "other", "left_semi")
+    return written(near.join(texts, "id").join(others, "other").where(similar("text", "other_text"))
                    .select(F.col("id").alias("a"), F.col("other").alias("b")), "pairs")
 
 
-def link_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def link_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", exact: bool = False) -> DataFrame:
     """One row per document: its id, ``n_shingles`` and ``component_id``, the smallest id reachable."""
     sketches = written(sketch_texts(docs, id_col, text_col), "sketches")
     classes = written(sketches.where("n_shingles > 0").groupBy("same").agg(F.min("id").alias("id")), "sets")
@@ -210,13 +249,15 @@ def link_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     members = written(members.join(crowded, "slice"), "slices")
     # Of many edited copies the least edited shares the most slices with the others.
     involved = written(members.groupBy("id").agg(F.sum("size").alias("weight")), "involved")
+    searched = classes.select("id") if exact else involved.select("id")
     texts = written(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-                    .join(involved, "id", "left_semi"), "texts")
-    links = _linked(_met_in_slices(members.join(involved, "id")), texts)
+                    .join(searched, "id", "left_semi"), "texts")
+    sets = sketches.select("id", "n_shingles", "bits").where("n_shingles > 0")
+    links = _linked(_met_in_slices(members.join(involved, "id")), sets, texts)
     found = written(connected_components(links), "groups")
-    groups = (involved.join(found, F.col("id") == F.col("node"), "left")
-              .select("id", F.coalesce("component", "id").alias("component")))
-    late = _linked(_met_in_rare_shingles(texts, groups), texts)
+    groups = written(searched.join(found, F.col("id") == F.col("node"), "left")
+                     .select("id", F.coalesce("component", "id").alias("component")), "groups")
+    late = _linked(_met_in_rare_shingles(texts, groups), sets, texts)
     found = written(connected_components(links.unionByName(late)), "groups")
     heads = (classes.join(found, F.col("id") == F.col("node"), "left")
              .select("same", F.coalesce("component", "id").alias("head")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from seawake.llm.contamination import contamination_report, find_contamination
 from seawake.llm.edit_counts import CountTree, count_after_edits
 from seawake.llm.importance import resample
-from seawake.llm import language
+from seawake.llm import language, text_links
 from seawake.llm.language import identify
 from seawake.llm.packing import CAPACITY, assign_sequences, pack_documents
 from seawake.llm.privacy import personal_data_report, sanitise
@@ -61,12 +61,34 @@ def test_near_copies_match_all_pairs(spark):
             for j, b in enumerate(sets[:i]):
                 if a and b and 100 * len(a & b) >= 75 * len(a | b):
                     group[i] = group[j] = min(group[i], group[j])
-    got = by_id(link_texts(table(spark, texts)))
-    assert [got[i].n_shingles for i in range(len(texts))] == list(map(len, sets))
-    assert [got[i].component_id for i in range(len(texts))] == group
+    for exact in (False, True):
+        got = by_id(link_texts(table(spark, texts), exact=exact))
+        assert [got[i].n_shingles for i in range(len(texts))] == list(map(len, sets))
+        assert [got[i].component_id for i in range(len(texts))] == group
     assert link_texts(table(spark, [])).count() == 0
 
 
+def test_exact_search_finds_links_without_equal_slices(spark, monkeypatch):
+    """The keys of all slices are made to differ, so only the exact search can find the pair."""
+    words = WORDS[:60]
+    texts = [" ".join(words), " ".join([*words, "more"]), " ".join(reversed(words))]
+    sketch = text_links.sketch_texts
+    monkeypatch.setattr(text_links, "sketch_texts", lambda *given: sketch(*given).withColumn("slices", F.array("id")))
+    assert [r.component_id for r in link_texts(table(spark, texts)).orderBy("doc_id").collect()] == [0, 1, 2]
+    assert [r.component_id for r in link_texts(table(spark, texts), exact=True).orderBy("doc_id").collect()] == [0, 0, 2]
+
+
+def test_sketches_differ_no_more_than_their_sets():
+    draw = np.random.default_rng(3)
+    for size, other in ((1, 1), (5, 6), (31, 33), (300, 290), (500, 520), (4000, 5000), (10, 100_000)):
+        pool = np.unique(draw.integers(0, 1 << 63, size + other, dtype=np.uint64))
+        a, b = pool[:size], np.union1d(pool[size // 5:size], pool[size:size + max(0, other - size)])
+        apart = len(np.setxor1d(a, b))
+        found = text_links.differing_bits(text_links.parity_bits(a), text_links.parity_bits(b))
+        assert found <= apart and found % 2 == apart % 2
+        assert text_links.differing_bits(text_links.parity_bits(b), text_links.parity_bits(a)) == found
+
+
 def test_personal_data_places(spark):
     card = "4111 1111-1111 1111"
     texts = [*ODD, f"é mail a.b@x.example.com, 10.0.0.255 and 300.1.1.1; {card} or 4111 1111 1111 1112, +1 (555) 010-9999.",
