@@ -18,7 +18,7 @@ different groups meet there, and the largest group of a shingle never meets itse
 hold a common passage, or many edits of their own, have no such shingle in common and cost nothing.
 By default a text takes part if it shares any slice with another one. At the threshold a quarter
 of ``SLICES`` stay equal, so a linked pair shares none in about two of a million cases. With
-``exact`` every text takes part, and no link is lost, for about twice the shuffled data.
+``exact`` every text takes part and no link is lost, which shuffles more data.
 
 Null, empty and wordless texts have empty sets and link with nothing. Texts of fewer than
 five words count as one shingle. Every row is kept.
