@@ -85,3 +85,15 @@ def test_file_weeks_older_than_the_newest_is_taken(spark, workdir):
     _arrive(source, "f0.json", [], 0)
     start_envelope_stream(spark, source, paths).awaitTermination()
     assert sorted(r.batch_file for r in file_log(spark, paths).collect()) == ["f0.json", "f1.json", "f2.json"]
+
+
+def test_each_file_takes_one_job_of_one_task(spark, workdir):
+    source = os.path.join(workdir, "arrivals")
+    paths = StreamPaths(os.path.join(workdir, "table"), os.path.join(workdir, "state"), os.path.join(workdir, "checkpoint"))
+    for name, messages in FILES:
+        write_batch(source, name, messages)
+    query = start_envelope_stream(spark, source, paths)
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert [s.numTasks for s in stages] == [1] * len(FILES)
