@@ -3,6 +3,7 @@
 import os
 
 from batches import BATCH_ONE, BATCH_TWO, ID_LESS, write_batch
+from pyspark.sql import functions as F
 from seawake.operators import fleet, stats
 from seawake.plans.ingest import ingest_envelope_files
 from seawake.schemas import DATA_COLUMNS
@@ -97,3 +98,13 @@ def test_each_file_takes_one_job_of_one_task(spark, workdir):
     tracker = spark.sparkContext.statusTracker()
     stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
     assert [s.numTasks for s in stages] == [1] * len(FILES)
+
+
+def test_columns_are_made_once_for_all_files(spark, workdir, monkeypatch):
+    source, made, count = os.path.join(workdir, "arrivals"), [], F.count
+    paths = StreamPaths(os.path.join(workdir, "table"), os.path.join(workdir, "state"), os.path.join(workdir, "checkpoint"))
+    for name, messages in FILES:
+        write_batch(source, name, messages)
+    monkeypatch.setattr(F, "count", lambda *args: made.append(args) or count(*args))
+    start_envelope_stream(spark, source, paths).awaitTermination()
+    assert 0 < len(made) < len(FILES)
