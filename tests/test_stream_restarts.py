@@ -61,3 +61,16 @@ def test_one_alert_for_each_vessel_and_area(spark, workdir):
         assert {(a.mmsi, a.area_id): (a.batch_file, a.position) for a in alerts} == {
             key: raised for key, raised in wanted.items() if raised[0] <= f"f{i}.json"}
         assert len(alerts) == len({(a.mmsi, a.area_id) for a in alerts})
+
+
+def test_each_file_takes_one_job_to_find_its_alerts(spark, workdir):
+    source, paths = os.path.join(workdir, "in"), paths_in(workdir)
+    watchlist, area = os.path.join(workdir, "watchlist"), os.path.join(workdir, "areas")
+    spark.createDataFrame([(7,)], "mmsi long").write.parquet(watchlist)
+    spark.sql("SELECT 1 AS area_id, 'all' AS area_name, 12D AS lat_min, 28D AS lat_max, 50D AS lon_min, 65D AS lon_max").write.parquet(area)
+    for i in range(3):
+        write_batch(source, f"f{i}.json", [position(7, "A", f"2026-07-0{i + 1}T12:00:00Z", 20.5, 55.5, 1.0)])
+    query = start_alert_stream(spark, source, spark.read.parquet(watchlist), spark.read.parquet(area), paths)
+    query.awaitTermination()
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) == 3
+    assert [a.batch_file for a in raised_alerts(spark, paths).collect()] == ["f0.json"]
