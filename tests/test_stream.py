@@ -2,13 +2,15 @@
 
 import os
 
+import pytest
 from batches import BATCH_ONE, BATCH_TWO, ID_LESS, write_batch
 from pyspark.sql import functions as F
 from seawake.operators import fleet, stats
 from seawake.plans.ingest import ingest_envelope_files
 from seawake.schemas import DATA_COLUMNS
 from seawake.sources.store import read_tracking
-from seawake.streaming.envelope_stream import (StreamPaths, current_table, file_log, fold_arrivals, funnel_state,
+from seawake.streaming import envelope_stream
+from seawake.streaming.envelope_stream import (StreamPaths, current_table, file_log, fold_arrivals, funnel_state, kept_rows,
                                                latest_state, start_envelope_stream, trend_state)
 
 # The newest file arrives first, and one holds an empty array.
@@ -108,3 +110,20 @@ def test_columns_are_made_once_for_all_files(spark, workdir, monkeypatch):
     monkeypatch.setattr(F, "count", lambda *args: made.append(args) or count(*args))
     start_envelope_stream(spark, source, paths).awaitTermination()
     assert 0 < len(made) < len(FILES)
+
+
+def test_files_are_counted_as_they_arrive_and_cleaned_together(spark, workdir, monkeypatch):
+    """To clean each small file alone takes more planning than work."""
+    source, passes = os.path.join(workdir, "arrivals"), []
+    paths = StreamPaths(os.path.join(workdir, "table"), os.path.join(workdir, "state"), os.path.join(workdir, "checkpoint"))
+    for i, (name, messages) in enumerate(FILES):
+        _arrive(source, name, messages, 1_000_000 + i)
+    monkeypatch.setattr(envelope_stream, "clean_file", lambda *args: pytest.fail("a file was cleaned alone"))
+    clean = envelope_stream.clean_envelopes
+    monkeypatch.setattr(envelope_stream, "clean_envelopes", lambda *args, **kwargs: passes.append(args) or clean(*args, **kwargs))
+    query = start_envelope_stream(spark, source, paths)
+    query.awaitTermination()
+    counted = [p.observedMetrics["file"] for p in query.recentProgress if "file" in p.observedMetrics]
+    assert [(c.messages, c.position_reports) for c in counted] == [
+        (len(messages), sum(m["MessageType"] == "PositionReport" for m in messages)) for _, messages in FILES]
+    assert not passes and kept_rows(spark, paths).count() == 7 and len(passes) == 1
